@@ -1,0 +1,83 @@
+"""Small-memory summaries: frequent items with a guaranteed error.
+
+``frequent_items`` keeps a Misra-Gries summary of at most ``m`` counters per
+Arrow batch and partition, then merges summaries in a reduction tree
+(Agarwal et al., "Mergeable Summaries", 2012).  Every count it reports is
+an underestimate by at most ``N / (m + 1)`` for N input rows, whatever the
+split into partitions; only summaries, never rows, cross the shuffle.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "_g int, item string, count long, rows long"
+
+
+def _reduce(counts: pd.Series, m: int) -> pd.Series:
+    """Keep at most ``m`` counters: subtract the (m+1)-th largest count from all."""
+    if len(counts) <= m:
+        return counts
+    cut = counts.nlargest(m + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def _frame(g: int, acc: pd.Series, rows: int) -> pd.DataFrame:
+    items = pd.DataFrame({"_g": g, "item": acc.index.astype(object), "count": acc.values.astype("int64"), "rows": 0})
+    marker = pd.DataFrame({"_g": [g], "item": [None], "count": [0], "rows": [rows]})
+    return pd.concat([items, marker], ignore_index=True).astype({"_g": "int32", "count": "int64", "rows": "int64"})
+
+
+def _summaries(m: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = pd.Series(dtype="int64")
+        rows = 0
+        g = 0
+        for b in batches:
+            rows += len(b)
+            g = int(b["_g"].iloc[0]) if len(b) else g
+            acc = _reduce(acc.add(b["item"].value_counts(), fill_value=0).astype("int64"), m)
+        yield _frame(g, acc, rows)
+
+    return summarise
+
+
+def _merge(m: int):
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        g = int(pdf["_g"].iloc[0])
+        rows = int(pdf["rows"].sum())
+        items = pdf[pdf["rows"] == 0]
+        acc = _reduce(items.groupby("item")["count"].sum().astype("int64"), m)
+        return _frame(g, acc, rows)
+
+    return merge
+
+
+def frequent_items(df: DataFrame, col: str, eps: float, fan_in: int = 16) -> DataFrame:
+    """(item, count, total) where count underestimates the true count by at most eps * total.
+
+    Null items are not counted as items but do count in ``total``.
+    """
+    m = int(math.ceil(1.0 / eps))
+    summaries = df.select(F.spark_partition_id().alias("_g"), F.col(col).cast("string").alias("item")).mapInPandas(
+        _summaries(m), SUMMARY_SCHEMA
+    )
+    groups = df.rdd.getNumPartitions()
+    while True:
+        groups = max(1, math.ceil(groups / fan_in))
+        summaries = (
+            summaries.withColumn("_g", (F.col("_g") % F.lit(groups)).cast("int"))
+            .groupBy("_g")
+            .applyInPandas(_merge(m), SUMMARY_SCHEMA)
+        )
+        if groups == 1:
+            break
+        summaries = summaries.checkpoint(eager=True)
+    total = summaries.select(F.sum("rows")).scalar()
+    return summaries.where(F.col("rows") == 0).select("item", "count", total.alias("total"))
