@@ -59,7 +59,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return v
     if isinstance(v, datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=timezone.utc)
@@ -69,9 +69,29 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(x, 6) if isinstance(x, float) else x for x in row))
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_sort_key)
+
+
+def same_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    """Equal row lists, floats compared with a relative tolerance of 1e-9."""
+    if len(got) != len(expected):
+        return False
+    for a, b in zip(got, expected):
+        if len(a) != len(b):
+            return False
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12):
+                    return False
+            elif x != y:
+                return False
+    return True

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.conftest import data_root, duck, rows_of_duck, rows_of_spark
+from tests.conftest import data_root, duck, rows_of_duck, rows_of_spark, same_rows
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "murmur" / "plans" / "sql"
 MODULES = ["stores", "posts", "feed", "dashboard", "graph", "analytics", "approx", "network"]
@@ -33,4 +33,4 @@ def test_matches_reference_sql(spark, name, folder):
     expected = rows_of_duck(duck(data_dir), (SQL_DIR / f"{name}.sql").read_text())
     got = rows_of_spark(df)
     assert len(got) == len(expected)
-    assert got == expected
+    assert same_rows(got, expected), next((a, b) for a, b in zip(got, expected) if not same_rows([a], [b]))
