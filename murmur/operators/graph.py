@@ -95,7 +95,8 @@ def build_vertices(t: DataFrame, g: DataFrame) -> DataFrame:
 
 def _edges(df: DataFrame, label: str, with_sentiment: bool = False) -> DataFrame:
     if with_sentiment:
-        df = df.groupBy("src", "dst").agg(F.max(F.struct("datetime", "sentiment"))["sentiment"].alias("sentiment"))
+        # Fixed-width buffer (time, polarity): planned as a hash aggregate.
+        df = df.groupBy("src", "dst").agg(F.max_by("sentiment", "datetime").alias("sentiment"))
     else:
         df = df.select("src", "dst").distinct().withColumn("sentiment", F.lit(None).cast("double"))
     return df.select("src", "dst", F.lit(label).alias("label"), F.col("sentiment").cast("double"))

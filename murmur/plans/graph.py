@@ -43,11 +43,16 @@ def graph_of(t: DataFrame, g: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(vertices, edges) of the current stores; both tables are read once and kept."""
+    """(vertices, edges) of the current stores, kept (memory, spilling to disk).
+
+    Traversals refer to the vertices and edges several times; keeping them
+    builds the graph once per job instead of once per reference.
+    """
     t, g = _stores(spark, data_dir)
     t = t.persist(StorageLevel.MEMORY_AND_DISK)
     g = g.persist(StorageLevel.MEMORY_AND_DISK)
-    return graph_of(t, g)
+    vertices, edges = graph_of(t, g)
+    return vertices.persist(StorageLevel.MEMORY_AND_DISK), edges.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def build_graph_vertices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,9 +136,8 @@ def users_for_tag_of(vertices: DataFrame, edges: DataFrame, tag: DataFrame) -> D
 
 def top_users_for_tag(spark: SparkSession, data_dir: str, tag: str | None = None, k: int = 10) -> DataFrame:
     """The ``k`` users whose sentences use a tag most (default: the busiest tag)."""
-    t, g = _stores(spark, data_dir)
-    g = g.persist(StorageLevel.MEMORY_AND_DISK)
-    vertices, edges = graph_of(t, g)
+    vertices, edges = load_graph(spark, data_dir)
+    g = current_tags_of(read_table(spark, data_dir, "tag_store"))
     chosen = busiest_tag(g) if tag is None else spark.createDataFrame([(tag,)], "tag string")
     counts = users_for_tag_of(vertices, edges, chosen)
     return top_k(counts, [F.col("n").desc(), F.col("userid").asc()], k)
@@ -142,7 +146,8 @@ def top_users_for_tag(spark: SparkSession, data_dir: str, tag: str | None = None
 def tweet_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge touching a neighbour of a tweet, with the number of paths reaching it."""
     vertices, edges = load_graph(spark, data_dir)
-    return paths_through_neighbours(vertices, edges_between_vertices(edges, vertices))
+    kept = edges_between_vertices(edges, vertices).persist(StorageLevel.MEMORY_AND_DISK)
+    return paths_through_neighbours(vertices, kept)
 
 
 KEY_OF_LABEL = {
