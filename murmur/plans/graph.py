@@ -8,6 +8,8 @@ over them, summing path counts per reached vertex after every hop.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from murmur.operators.graph import (
     hop,
     out_degree,
     paths_through_neighbours,
+    user_names,
+    user_names_by_row,
     user_vertices_of,
     vertex_id,
 )
@@ -169,3 +173,112 @@ def find_vertices(spark: SparkSession, data_dir: str, label: str = "tag", value:
     """Vertices of a label, optionally the one whose key equals ``value``."""
     vertices, _ = load_graph(spark, data_dir)
     return find_vertices_of(vertices, label, value)
+
+
+DEFAULT_CUTOFF = _dt.datetime(2026, 3, 16, tzinfo=_dt.timezone.utc)
+
+
+def _drop_ids(df: DataFrame, col: str, ids: DataFrame) -> DataFrame:
+    return df.join(ids.select(F.col("id").alias(col)), col, "left_anti")
+
+
+def merge_graph(
+    old_vertices: DataFrame,
+    old_edges: DataFrame,
+    t_all: DataFrame,
+    g_all: DataFrame,
+    t_touched: DataFrame,
+    g_touched: DataFrame,
+) -> tuple[DataFrame, DataFrame]:
+    """Merge a new load into an existing graph, rebuilding only what it touches.
+
+    ``t_touched``/``g_touched`` hold the old and new versions of every store
+    key the load rewrote or added.  Posts, sentences, users and tags they
+    mention are rebuilt from the current tables (``t_all``, ``g_all``) and
+    replace their old vertices and edges; everything else is kept as is.
+    A vertex whose last supporting row changed away disappears.
+    """
+    tweets = t_touched.select("tweet_id").distinct()
+    t_rows = t_all.join(tweets, "tweet_id", "left_semi")
+    sentences = g_touched.select("tweetid", "sentence_line").distinct()
+    g_rows = g_all.join(sentences, ["tweetid", "sentence_line"], "left_semi")
+    tags = g_touched.select("tag").distinct()
+    users = user_names(t_touched)
+
+    # Rows mentioning a touched user in any role settle that user's vertex.
+    t_users = user_names_by_row(t_all).join(users, "userid", "left_semi").select(*t_all.columns).distinct()
+    new_users = build_vertices(t_users, g_all.limit(0)).where(F.col("label") == "user").join(
+        users.select(vertex_id("user", F.col("userid")).alias("id")), "id", "left_semi"
+    )
+    new_t_vertices = build_vertices(t_rows, g_all.limit(0)).where(F.col("label").isin("tweet", "sentence"))
+    new_tags = build_vertices(t_all.limit(0), g_all.join(tags, "tag", "left_semi")).where(F.col("label") == "tag")
+
+    tweet_ids = tweets.select(vertex_id("tweet", F.col("tweet_id")).alias("id"))
+    user_ids = users.select(vertex_id("user", F.col("userid")).alias("id"))
+    tag_ids = tags.select(vertex_id("tag", F.col("tag")).alias("id"))
+    sentence_ids_t = t_touched.select(vertex_id("sentence", F.col("tweet_id"), F.col("sentence_line")).alias("id"))
+    dropped = tweet_ids.unionByName(user_ids).unionByName(tag_ids).unionByName(sentence_ids_t)
+    # Sentence vertices of touched posts are rebuilt with their post.
+    kept_v = _drop_ids(old_vertices, "id", dropped)
+    kept_v = kept_v.join(
+        tweets.select(F.col("tweet_id").alias("tweetid"), F.lit(True).alias("_touched")), "tweetid", "left"
+    ).where(~((F.col("label") == "sentence") & F.col("_touched").isNotNull())).drop("_touched")
+    vertices = (
+        kept_v.select(*VERTEX_COLUMNS)
+        .unionByName(new_users.select(*VERTEX_COLUMNS))
+        .unionByName(new_t_vertices.select(*VERTEX_COLUMNS))
+        .unionByName(new_tags.select(*VERTEX_COLUMNS))
+    )
+
+    t_labels = ["tweeted", "repliedto", "mentions"]
+    g_labels = ["containssentence", "containstag"]
+    sentence_ids_g = sentences.select(vertex_id("sentence", F.col("tweetid"), F.col("sentence_line")).alias("id"))
+    old_t_edges = old_edges.where(F.col("label").isin(t_labels))
+    kept_t = _drop_ids(old_t_edges.where(F.col("label") == "tweeted"), "dst", tweet_ids).unionByName(
+        _drop_ids(old_t_edges.where(F.col("label") != "tweeted"), "src", tweet_ids)
+    )
+    old_g_edges = old_edges.where(F.col("label").isin(g_labels))
+    kept_g = _drop_ids(old_g_edges.where(F.col("label") == "containssentence"), "dst", sentence_ids_g).unionByName(
+        _drop_ids(old_g_edges.where(F.col("label") == "containstag"), "src", sentence_ids_g)
+    )
+    new_t_edges = build_edges(t_rows, g_all.limit(0))
+    new_g_edges = build_edges(t_all.limit(0), g_rows)
+    edges = kept_t.unionByName(kept_g).unionByName(new_t_edges).unionByName(new_g_edges)
+    return vertices, edges.select(*EDGE_COLUMNS)
+
+
+def upsert_graph(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: _dt.datetime = DEFAULT_CUTOFF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Merge the load written at or after ``cutoff`` into the graph of everything before it.
+
+    The existing graph is built from store rows written before ``cutoff`` and
+    stored as a version; the merged graph is written as a new version
+    (vertices first, then edges) and readers switch to it only when both
+    writes succeed.  Merging the same load again changes nothing.
+    """
+    use_utc(spark)
+    root = out_dir or scratch_path(spark, "upsert_graph")
+    s_raw = read_table(spark, data_dir, "sentence_store")
+    t_raw = read_table(spark, data_dir, "tag_store")
+    before, after = F.col("written_at") < F.lit(cutoff), F.col("written_at") >= F.lit(cutoff)
+    t_old = current_sentences_of(s_raw.where(before))
+    g_old = current_tags_of(t_raw.where(before))
+    old_v, old_e = graph_of(t_old, g_old)
+    write_versioned({"vertices": old_v, "edges": old_e}, root, {"vertices": ["label"], "edges": ["label"]})
+    old_v, old_e = read_versioned(spark, root, "vertices"), read_versioned(spark, root, "edges")
+
+    t_all = current_sentences_of(s_raw).persist(StorageLevel.MEMORY_AND_DISK)
+    g_all = current_tags_of(t_raw).persist(StorageLevel.MEMORY_AND_DISK)
+    t_new = current_sentences_of(s_raw.where(after))
+    g_new = current_tags_of(t_raw.where(after))
+    s_key = ["user_id", "tweet_id", "datetime", "sentence_line"]
+    g_key = ["tag", "datetime", "userid", "tweetid", "sentence_line"]
+    t_touched = t_new.unionByName(t_old.join(t_new.select(*s_key), s_key, "left_semi"))
+    g_touched = g_new.unionByName(g_old.join(g_new.select(*g_key), g_key, "left_semi"))
+    vertices, edges = merge_graph(old_v.select(*VERTEX_COLUMNS), old_e.select(*EDGE_COLUMNS), t_all, g_all, t_touched, g_touched)
+    write_versioned({"vertices": vertices, "edges": edges}, root, {"vertices": ["label"], "edges": ["label"]})
+    return read_versioned(spark, root, "vertices").select(*VERTEX_COLUMNS)
