@@ -27,13 +27,15 @@ from murmur.sources.tables import read_table
 DEFAULT_NOW = _dt.datetime(2026, 3, 29, 12, 30, tzinfo=_dt.timezone.utc)
 DEFAULT_GAP = _dt.timedelta(minutes=10)
 
-ROW_ORDER = [
-    F.col("datetime").desc(),
-    F.col("tag").asc(),
-    F.col("userid").asc(),
-    F.col("tweetid").asc(),
-    F.col("sentence_line").asc(),
-]
+def row_order():
+    """Newest first, then the rest of the key ascending."""
+    return [
+        F.col("datetime").desc(),
+        F.col("tag").asc(),
+        F.col("userid").asc(),
+        F.col("tweetid").asc(),
+        F.col("sentence_line").asc(),
+    ]
 KEY_FIELDS = {"tag", "userid"}
 
 
@@ -114,7 +116,7 @@ def location_facet_of(rows: DataFrame, k: int = 10) -> DataFrame:
 
 def sentiment_points_of(rows: DataFrame, limit: int = 100_000) -> DataFrame:
     """Raw (time, polarity) points, newest first, at most ``limit``."""
-    return rows.orderBy(*ROW_ORDER).limit(limit).select("datetime", "sentiment", *[c for c in TAG_KEY if c != "datetime"])
+    return rows.orderBy(*row_order()).limit(limit).select("datetime", "sentiment", *[c for c in TAG_KEY if c != "datetime"])
 
 
 def tag_mean_sentiment_of(rows: DataFrame, k: int = 20, by: str = "count") -> DataFrame:
@@ -151,7 +153,7 @@ def tag_cloud_of(rows: DataFrame, k: int = 20) -> DataFrame:
 
 def recent_rows_of(rows: DataFrame, limit: int = 125, page_size: int = 25) -> DataFrame:
     """Newest ``limit`` rows, numbered from 1, in pages of ``page_size``."""
-    head = top_k(rows, ROW_ORDER, limit, rank="position")
+    head = top_k(rows, row_order(), limit, rank="position")
     return head.select(
         "position",
         F.floor((F.col("position") - 1) / page_size).cast("int").alias("page"),

@@ -154,18 +154,17 @@ def tweet_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths_through_neighbours(vertices, kept)
 
 
-KEY_OF_LABEL = {
-    "user": F.col("userid"),
-    "tweet": F.col("tweetid"),
-    "tag": F.col("tagword"),
-    "sentence": F.concat_ws(":", F.col("tweetid"), F.col("sentenceline").cast("string")),
-}
+def key_of_label(label: str):
+    """The key column of a vertex label (sentences: post id and line)."""
+    if label == "sentence":
+        return F.concat_ws(":", F.col("tweetid"), F.col("sentenceline").cast("string"))
+    return F.col({"user": "userid", "tweet": "tweetid", "tag": "tagword"}[label])
 
 
 def find_vertices_of(vertices: DataFrame, label: str = "tag", value: str | None = None) -> DataFrame:
     out = vertices.where(F.col("label") == label)
     if value is not None:
-        out = out.where(KEY_OF_LABEL[label] == F.lit(value))
+        out = out.where(key_of_label(label) == F.lit(value))
     return out
 
 
