@@ -163,9 +163,13 @@ def boundary_candidates(texts: DataFrame) -> DataFrame:
 def learn_sentence_boundaries(
     spark: SparkSession, data_dir: str, min_count: int = 3, min_lower_share: float = 0.8
 ) -> DataFrame:
-    """Abbreviations learned from post texts: (abbreviation, occurrences, lower_next_share, period_share).
+    """Words seen before a period, with the evidence that the period is not final.
 
-    Sentence splitting can skip cuts after these words.
+    One row per period-final word seen at least ``min_count`` times:
+    occurrences, the share followed by a lower-case word, the share of the
+    word's uses that carry the period, and ``abbreviation`` when the
+    lower-case share reaches ``min_lower_share``.  Sentence splitting can skip
+    cuts after the abbreviations (:func:`split_sentences_learned`).
     """
     use_utc(spark)
     posts = latest_delivery(read_table(spark, data_dir, "statuses")).select("text")
@@ -186,7 +190,9 @@ def learn_sentence_boundaries(
         "lower_next_share",
         (F.col("occurrences") / (F.col("occurrences") + F.coalesce("without", F.lit(0)))).alias("period_share"),
     )
-    return joined.where((F.col("occurrences") >= min_count) & (F.col("lower_next_share") >= min_lower_share))
+    return joined.where(F.col("occurrences") >= min_count).withColumn(
+        "abbreviation_like", F.col("lower_next_share") >= min_lower_share
+    )
 
 
 def split_sentences_learned(posts: DataFrame, abbreviations: DataFrame) -> DataFrame:
@@ -194,7 +200,9 @@ def split_sentences_learned(posts: DataFrame, abbreviations: DataFrame) -> DataF
     pieces = posts.select("tweet_id", F.posexplode(sentence_pieces(clean_text(F.col("text")))).alias("pos", "piece"))
     last = F.lower(F.element_at(F.split(F.col("piece"), " +", -1), -1))
     marked = pieces.join(
-        sized_broadcast(abbreviations.select(F.col("abbreviation").alias("_last"), F.lit(True).alias("_abbr"))),
+        sized_broadcast(
+            abbreviations.where(F.col("abbreviation_like")).select(F.col("abbreviation").alias("_last"), F.lit(True).alias("_abbr"))
+        ),
         last == F.col("_last"),
         "left",
     )
