@@ -79,7 +79,6 @@ def collapse_repeats(scored: DataFrame, post_key: Sequence[str], carry: Sequence
     the lowest ``sentence_line`` (so later numbers keep their gaps).
     """
     stored = scored.withColumn("sentence", ascii_only(F.lower(F.col("sentence"))))
-    return stored.groupBy(*post_key, "sentence", "sentiment").agg(
-        F.min("sentence_line").alias("sentence_line"),
-        *[F.first(c).alias(c) for c in carry],
-    )
+    # The carried post fields depend on the post key alone, so grouping by them
+    # changes no group and leaves a numeric-only (hash-aggregated) buffer.
+    return stored.groupBy(*post_key, *carry, "sentence", "sentiment").agg(F.min("sentence_line").alias("sentence_line"))

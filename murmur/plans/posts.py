@@ -27,7 +27,7 @@ from murmur.operators.posts import (
 from murmur.operators.sentences import collapse_repeats, score, split_into_sentences
 from murmur.operators.tags import tag_rows
 from murmur.schemas import SENTENCE_COLUMNS, TAG_COLUMNS
-from murmur.session import scratch_path, use_utc
+from murmur.session import REUSE_POST_PARTITIONING, scratch_path, session_conf, use_utc
 from murmur.sources.tables import read_table, sized_broadcast
 
 POST_FIELDS = ["tweet_id", "user_id", "datetime", "location", "reply_to", "mentions"]
@@ -163,9 +163,10 @@ def statuses_to_tables(
     statuses = read_table(spark, data_dir, "statuses")
     lexicon, modifiers = _lexicon(spark, data_dir)
     rows = sentence_rows_of(statuses, lexicon, modifiers, langs)
-    rows.withColumn("date", F.to_date("datetime")).write.mode("overwrite").partitionBy("date").parquet(
-        f"{out}/sentences"
-    )
+    with session_conf(spark, REUSE_POST_PARTITIONING):
+        rows.withColumn("date", F.to_date("datetime")).write.mode("overwrite").partitionBy("date").parquet(
+            f"{out}/sentences"
+        )
     written = spark.read.parquet(f"{out}/sentences")
     tag_rows(written).withColumn("date", F.to_date("datetime")).write.mode("overwrite").partitionBy("date").parquet(
         f"{out}/tags"
