@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -279,14 +280,21 @@ def dashboard_refresh(
     out = out_dir or scratch_path(spark, "dashboard_refresh")
     rows = _search(spark, data_dir, now, field, mode, values).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = []
-        for name, build in PANELS.items():
-            build(rows, now).write.mode("overwrite").parquet(f"{out}/{name}")
-            counts.append(
-                spark.read.parquet(f"{out}/{name}").agg(F.count("*").alias("rows")).select(F.lit(name).alias("panel"), "rows")
-            )
+        rows.count()
+
+        def write(name: str) -> str:
+            PANELS[name](rows, now).write.mode("overwrite").parquet(f"{out}/{name}")
+            return name
+
+        # The panels are independent jobs over the kept rows: submit them together.
+        with ThreadPoolExecutor(max_workers=len(PANELS)) as pool:
+            list(pool.map(write, PANELS))
     finally:
         rows.unpersist()
+    counts = [
+        spark.read.parquet(f"{out}/{name}").agg(F.count("*").alias("rows")).select(F.lit(name).alias("panel"), "rows")
+        for name in PANELS
+    ]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

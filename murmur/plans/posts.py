@@ -28,7 +28,7 @@ from murmur.operators.sentences import collapse_repeats, score, split_into_sente
 from murmur.operators.tags import tag_rows
 from murmur.schemas import SENTENCE_COLUMNS, TAG_COLUMNS
 from murmur.session import REUSE_POST_PARTITIONING, scratch_path, session_conf, use_utc
-from murmur.sources.tables import read_table, sized_broadcast
+from murmur.sources.tables import read_table, sized_broadcast, write_partitioned
 
 POST_FIELDS = ["tweet_id", "user_id", "datetime", "location", "reply_to", "mentions"]
 
@@ -164,14 +164,10 @@ def statuses_to_tables(
     lexicon, modifiers = _lexicon(spark, data_dir)
     rows = sentence_rows_of(statuses, lexicon, modifiers, langs)
     with session_conf(spark, REUSE_POST_PARTITIONING):
-        rows.withColumn("date", F.to_date("datetime")).write.mode("overwrite").partitionBy("date").parquet(
-            f"{out}/sentences"
-        )
+        write_partitioned(rows.withColumn("date", F.to_date("datetime")), f"{out}/sentences", ["date"])
     written = spark.read.parquet(f"{out}/sentences")
-    tag_rows(written).withColumn("date", F.to_date("datetime")).write.mode("overwrite").partitionBy("date").parquet(
-        f"{out}/tags"
-    )
-    quarantined_posts(statuses, written, langs).write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_partitioned(tag_rows(written).withColumn("date", F.to_date("datetime")), f"{out}/tags", ["date"])
+    write_partitioned(quarantined_posts(statuses, written, langs), f"{out}/quarantine", None)
     return written.select(*SENTENCE_COLUMNS)
 
 

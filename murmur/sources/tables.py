@@ -77,6 +77,20 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     return df
 
 
+def write_partitioned(df: DataFrame, path: str, cols: list[str] | None, mode: str = "overwrite") -> None:
+    """Write ``df`` to ``path``, partitioned by ``cols``, in files of a sensible size.
+
+    A rebalance on the partition columns lets adaptive execution cut each
+    partition value into tasks of the advisory size (and merge small ones),
+    so a busy day is written by many tasks and a quiet one by few, instead of
+    every task writing a small file for every value it holds.
+    """
+    if cols:
+        df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
+
+
 def write_versioned(
     frames: dict[str, DataFrame],
     root: str,
@@ -91,11 +105,7 @@ def write_versioned(
     spark = next(iter(frames.values())).sparkSession
     version = f"{root.rstrip('/')}/v={uuid.uuid4().hex}"
     for name, df in frames.items():
-        writer = df.write.mode("overwrite")
-        cols = (partition_by or {}).get(name)
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(f"{version}/{name}")
+        write_partitioned(df, f"{version}/{name}", (partition_by or {}).get(name))
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
         "overwrite"
     ).text(f"{root.rstrip('/')}/_current")

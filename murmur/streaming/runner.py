@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.sources.tables import write_partitioned
+
 # Live jobs run one micro-batch every 10 seconds.
 LIVE_TRIGGER = {"processingTime": "10 seconds"}
 # Catch-up runs process everything landed so far, then stop.
@@ -37,10 +39,7 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_path(root, batch_id))
+    write_partitioned(df, batch_path(root, batch_id), partition_by)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
