@@ -11,12 +11,23 @@ import pytest
 from tests.conftest import data_root, duck, rows_of_duck, rows_of_spark, same_rows
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "murmur" / "plans" / "sql"
-MODULES = ["stores", "posts", "feed", "dashboard", "graph", "analytics", "approx", "network"]
+MODULES = [
+    "murmur.plans.stores",
+    "murmur.plans.posts",
+    "murmur.plans.feed",
+    "murmur.plans.dashboard",
+    "murmur.plans.graph",
+    "murmur.plans.analytics",
+    "murmur.plans.approx",
+    "murmur.plans.network",
+    "murmur.streaming.ingest",
+    "murmur.streaming.live",
+]
 
 
 def job(name: str):
     for m in MODULES:
-        mod = importlib.import_module(f"murmur.plans.{m}")
+        mod = importlib.import_module(m)
         if hasattr(mod, name):
             return getattr(mod, name)
     raise LookupError(name)
