@@ -62,7 +62,7 @@ def pagerank(
     users: DataFrame,
     links: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     max_steps: int = 1000,
 ) -> DataFrame:
     """(userid, score) solving score = (1-d)/N + d * (incoming share + dangling mass / N).
