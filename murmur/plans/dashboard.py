@@ -23,7 +23,7 @@ from murmur.operators.search import Window, predicate
 from murmur.plans.stores import current_tags_of
 from murmur.schemas import TAG_COLUMNS, TAG_KEY
 from murmur.session import scratch_path, use_utc
-from murmur.sources.tables import read_table
+from murmur.sources.tables import new_version, read_table
 
 DEFAULT_NOW = _dt.datetime(2026, 3, 29, 12, 30, tzinfo=_dt.timezone.utc)
 DEFAULT_GAP = _dt.timedelta(minutes=10)
@@ -210,7 +210,7 @@ def panel_location_facet(
     """Locations panel: the 10 most frequent locations; optional JSON export (up to 10,000 rows)."""
     facet = location_facet_of(_search(spark, data_dir, now, field, mode, values))
     if export_to:
-        facet.limit(10_000).coalesce(1).write.mode("overwrite").json(export_to)
+        facet.limit(10_000).coalesce(1).write.json(new_version(export_to))
     return facet
 
 
@@ -237,7 +237,7 @@ def panel_recent_rows(
     """Table panel: newest 125 rows in 5 pages of 25; optional JSON export."""
     table = recent_rows_of(_search(spark, data_dir, now, field, mode, values))
     if export_to:
-        table.coalesce(1).write.mode("overwrite").json(export_to)
+        table.coalesce(1).write.json(new_version(export_to))
     return table
 
 
@@ -277,13 +277,13 @@ def dashboard_refresh(
     every panel sees the same snapshot; each panel is written to its own
     output under ``out_dir``.  Returns the number of rows per panel.
     """
-    out = out_dir or scratch_path(spark, "dashboard_refresh")
+    out = new_version(out_dir or scratch_path(spark, "dashboard_refresh"))
     rows = _search(spark, data_dir, now, field, mode, values).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows.count()
 
         def write(name: str) -> str:
-            PANELS[name](rows, now).write.mode("overwrite").parquet(f"{out}/{name}")
+            PANELS[name](rows, now).write.parquet(f"{out}/{name}")
             return name
 
         # The panels are independent jobs over the kept rows: submit them together.

@@ -17,7 +17,7 @@ from murmur.operators.tags import tag_rows
 from murmur.plans.stores import current_sentences
 from murmur.schemas import SENTENCE_COLUMNS, SENTENCE_KEY, TAG_COLUMNS
 from murmur.session import scratch_path, use_utc
-from murmur.sources.tables import read_table
+from murmur.sources.tables import new_version, read_table
 
 DECODED_COLUMNS = [
     "received_at",
@@ -45,9 +45,9 @@ def decode_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines that cannot be decoded, with the first failing check; written to their own table."""
-    out = out_dir or scratch_path(spark, "quarantine_feed_lines")
+    out = new_version(out_dir or scratch_path(spark, "quarantine_feed_lines"))
     bad = quarantined(parse_lines(_lines(spark, data_dir)))
-    bad.write.mode("overwrite").parquet(out)
+    bad.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -94,9 +94,9 @@ def export_records_of(cur: DataFrame) -> DataFrame:
 
 def export_feed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the current sentence table as feed records, also written as text lines."""
-    out = out_dir or scratch_path(spark, "export_feed_lines")
+    out = new_version(out_dir or scratch_path(spark, "export_feed_lines"))
     records = export_records_of(current_sentences(spark, data_dir))
-    records.write.mode("overwrite").parquet(f"{out}/records")
+    records.write.parquet(f"{out}/records")
     written = spark.read.parquet(f"{out}/records")
-    written.select("value").write.mode("overwrite").text(f"{out}/lines")
+    written.select("value").write.text(f"{out}/lines")
     return written

@@ -24,7 +24,7 @@ from murmur.operators.feed import entries, parse_lines
 from murmur.operators.posts import flatten, latest_delivery
 from murmur.operators.sentences import score, token_pairs
 from murmur.session import scratch_path, use_utc
-from murmur.sources.tables import read_table, sized_broadcast
+from murmur.sources.tables import new_version, read_table, sized_broadcast
 
 HOLDOUT_MODULUS = 5
 ROUNDS = 16
@@ -119,13 +119,13 @@ def holdout_report(examples: DataFrame, table: DataFrame, modifiers: DataFrame)
 def learn_word_polarity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word-polarity table learned from the feed's scored sentences, saved with its held-out report."""
     use_utc(spark)
-    out = out_dir or scratch_path(spark, "learn_word_polarity")
+    out = new_version(out_dir or scratch_path(spark, "learn_word_polarity"))
     modifiers = read_table(spark, data_dir, "modifiers")
     examples = feed_examples(read_table(spark, data_dir, "feed_lines")).persist()
     table = learn_table(examples, modifiers)
-    table.write.mode("overwrite").parquet(f"{out}/word_polarity")
+    table.write.parquet(f"{out}/word_polarity")
     learned = spark.read.parquet(f"{out}/word_polarity")
-    holdout_report(examples, learned, modifiers).write.mode("overwrite").json(f"{out}/report")
+    holdout_report(examples, learned, modifiers).write.json(f"{out}/report")
     return learned
 
 

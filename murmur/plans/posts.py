@@ -28,7 +28,7 @@ from murmur.operators.sentences import collapse_repeats, score, split_into_sente
 from murmur.operators.tags import tag_rows
 from murmur.schemas import SENTENCE_COLUMNS, TAG_COLUMNS
 from murmur.session import REUSE_POST_PARTITIONING, scratch_path, session_conf, use_utc
-from murmur.sources.tables import read_table, sized_broadcast, write_partitioned
+from murmur.sources.tables import fresh_name, new_version, read_table, sized_broadcast, write_partitioned
 
 POST_FIELDS = ["tweet_id", "user_id", "datetime", "location", "reply_to", "mentions"]
 
@@ -154,12 +154,13 @@ def statuses_to_tables(
     """Batch ingest of landed post objects into the sentence and tag tables.
 
     Writes ``sentences`` and ``tags`` partitioned by date and ``quarantine``
-    (posts without any sentence) under ``out_dir``; overwriting makes a
-    re-run on the same input leave the tables unchanged.  Returns the
-    sentence table as written.
+    (posts without any sentence) as a new version under ``out_dir``; readers
+    switch to it when all three are written, and a re-run on the same input
+    yields an identical version.  Returns the sentence table as written.
     """
     use_utc(spark)
-    out = out_dir or scratch_path(spark, "statuses_to_tables")
+    root = out_dir or scratch_path(spark, "statuses_to_tables")
+    out = new_version(root)
     statuses = read_table(spark, data_dir, "statuses")
     lexicon, modifiers = _lexicon(spark, data_dir)
     rows = sentence_rows_of(statuses, lexicon, modifiers, langs)
@@ -168,6 +169,7 @@ def statuses_to_tables(
     written = spark.read.parquet(f"{out}/sentences")
     write_partitioned(tag_rows(written).withColumn("date", F.to_date("datetime")), f"{out}/tags", ["date"])
     write_partitioned(quarantined_posts(statuses, written, langs), f"{out}/quarantine", None)
+    spark.createDataFrame([(out,)], "version string").coalesce(1).write.text(f"{root}/_versions/{fresh_name()}")
     return written.select(*SENTENCE_COLUMNS)
 
 
@@ -221,11 +223,11 @@ def feed_records_of(statuses: DataFrame, lexicon: DataFrame, modifiers: DataFram
 def produce_feed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Producer: one delimited, scored record per post, also written as text lines."""
     use_utc(spark)
-    out = out_dir or scratch_path(spark, "produce_feed_lines")
+    out = new_version(out_dir or scratch_path(spark, "produce_feed_lines"))
     statuses = read_table(spark, data_dir, "statuses")
     lexicon, modifiers = _lexicon(spark, data_dir)
     records = feed_records_of(statuses, lexicon, modifiers)
-    records.write.mode("overwrite").parquet(f"{out}/records")
+    records.write.parquet(f"{out}/records")
     written = spark.read.parquet(f"{out}/records")
-    written.select("value").write.mode("overwrite").text(f"{out}/lines")
+    written.select("value").write.text(f"{out}/lines")
     return written

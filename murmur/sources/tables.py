@@ -1,13 +1,14 @@
 """Parquet tables, landed post objects and versioned outputs.
 
 A data folder holds one Parquet dataset per table, named ``<table>.parquet``
-(a file or a folder of files).  Outputs that readers must switch to
-atomically are written to a fresh version folder first, then a one-line
-pointer names the version readers use.
+(a file or a folder of files).  Jobs never overwrite or delete an existing
+output: every run writes a fresh version folder, and a new pointer file
+(named so that the newest sorts last) tells readers which version to use.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +78,17 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     return df
 
 
-def write_partitioned(df: DataFrame, path: str, cols: list[str] | None, mode: str = "overwrite") -> None:
+def fresh_name() -> str:
+    """A unique name that sorts after every name made earlier."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def new_version(root: str) -> str:
+    """A version folder under ``root`` that no earlier run has used."""
+    return f"{root.rstrip('/')}/v={fresh_name()}"
+
+
+def write_partitioned(df: DataFrame, path: str, cols: list[str] | None, mode: str = "errorifexists") -> None:
     """Write ``df`` to ``path``, partitioned by ``cols``, in files of a sensible size.
 
     A rebalance on the partition columns lets adaptive execution cut each
@@ -99,22 +110,24 @@ def write_versioned(
     """Write several outputs to a new version and switch readers to it.
 
     Every frame is written under ``root/v=<id>/<name>``; only when all writes
-    succeed is ``root/_current`` rewritten to name the new version, so readers
-    never see a half-written set.  Returns the version folder.
+    succeed is a new pointer added under ``root/_versions``, so readers never
+    see a half-written set and nothing earlier is overwritten.  Returns the
+    version folder.
     """
     spark = next(iter(frames.values())).sparkSession
-    version = f"{root.rstrip('/')}/v={uuid.uuid4().hex}"
+    version = new_version(root)
     for name, df in frames.items():
         write_partitioned(df, f"{version}/{name}", (partition_by or {}).get(name))
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{root.rstrip('/')}/_current")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.text(
+        f"{root.rstrip('/')}/_versions/{fresh_name()}"
+    )
     return version
 
 
 def current_version(spark: SparkSession, root: str) -> str:
-    """The version folder readers of ``root`` currently use."""
-    return spark.read.text(f"{root.rstrip('/')}/_current").first()[0]
+    """The version folder readers of ``root`` currently use (the newest pointer)."""
+    pointers = spark.read.text(f"{root.rstrip('/')}/_versions/*").select("value", F.input_file_name().alias("f"))
+    return pointers.orderBy(F.col("f").desc()).first()[0]
 
 
 def read_versioned(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -40,8 +40,7 @@ class TableSet:
     def write(self, sentences: DataFrame, batch_id: int, version: list[str]) -> None:
         """Sentence rows (with their version columns) first, then their tags."""
         dated = sentences.withColumn("date", F.to_date("datetime"))
-        write_batch(dated, self.sentences, batch_id, ["date"])
-        written = sentences.sparkSession.read.parquet(f"{self.sentences}/batch={batch_id}")
+        written = sentences.sparkSession.read.parquet(write_batch(dated, self.sentences, batch_id, ["date"]))
         tags = tag_rows(written)
         if not tags.isEmpty():
             write_batch(tags.withColumn("date", F.to_date("datetime")), self.tags, batch_id, ["date"])

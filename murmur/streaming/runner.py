@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.sources.tables import write_partitioned
+from murmur.sources.tables import fresh_name, write_partitioned
 
 # Live jobs run one micro-batch every 10 seconds.
 LIVE_TRIGGER = {"processingTime": "10 seconds"}
@@ -33,21 +34,31 @@ def run(
     return query
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    """Folder a micro-batch owns; rewriting it on retry is harmless."""
-    return f"{root.rstrip('/')}/batch={batch_id}"
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
+    """Write one attempt of a micro-batch into its own fresh folder.
 
+    A batch replayed after a restart writes a second attempt beside the
+    first; readers use one attempt per batch, so the replay adds nothing.
+    """
+    path = f"{root.rstrip('/')}/batch={batch_id}/attempt={fresh_name()}"
+    write_partitioned(df, path, partition_by)
+    return path
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    write_partitioned(df, batch_path(root, batch_id), partition_by)
 
+def _chosen_attempts(spark: SparkSession, root: str) -> list[str]:
+    files = spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*/attempt=*").inputFiles()
+    latest: dict[str, str] = {}
+    for f in files:
+        m = re.search(r"/batch=(\d+)/attempt=([^/]+)/", f)
+        if m and m.group(2) > latest.get(m.group(1), ""):
+            latest[m.group(1)] = m.group(2)
+    return [f"{root.rstrip('/')}/batch={b}/attempt={a}" for b, a in sorted(latest.items())]
 
-def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """All micro-batch folders under ``root`` with their ``batch`` id column."""
-    reader = spark.read.option("basePath", root)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{root.rstrip('/')}/batch=*")
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """One attempt of every micro-batch under ``root``, with its ``batch`` id column."""
+    paths = _chosen_attempts(spark, root)
+    return spark.read.option("basePath", root).parquet(*paths).drop("attempt")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

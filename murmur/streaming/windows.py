@@ -49,10 +49,8 @@ class WindowedRollup:
             return
         spark = batch.sparkSession
         rows = self.prepare(batch).withColumn("date", F.to_date("window_start"))
-        write_batch(rows, self.landed, batch_id, ["date"])
-        touched = (
-            spark.read.parquet(f"{self.landed}/batch={batch_id}").select("date", "window_start").distinct()
-        )
+        landed_now = write_batch(rows, self.landed, batch_id, ["date"])
+        touched = spark.read.parquet(landed_now).select("date", "window_start").distinct()
         landed = read_batches(spark, self.landed).drop("batch")
         # The touched windows are few; joining on the date partition column lets
         # the scan skip untouched days.

@@ -190,7 +190,7 @@ def test_link_analysis_matches_brute_force(spark, small_dir):
 def test_learned_polarity_beats_the_mean(spark, mid_dir):
     out = fresh("learn")
     learning.learn_word_polarity(spark, mid_dir, out_dir=out)
-    report = spark.read.json(f"{out}/report").first()
+    report = spark.read.json(f"{out}/v=*/report").first()
     assert report.mae <= 0.7 * report.baseline_mae
 
 
