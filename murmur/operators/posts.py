@@ -89,25 +89,27 @@ def normalise_terms(terms: DataFrame) -> DataFrame:
     )
 
 
-def match_terms(posts: DataFrame, terms: DataFrame, id_col: str = "id") -> DataFrame:
-    """(post id, term) for every term all of whose words are among the post's tokens.
+def match_terms(posts: DataFrame, terms: DataFrame, id_col: str = "id", keys: Sequence[str] | None = None) -> DataFrame:
+    """(post keys, term) for every term all of whose words are among the post's tokens.
 
-    Each post's tokens are exploded once and joined to the term words (a
-    small, size-checked table); a term matches when the number of its
-    distinct words found equals its word count.
+    Each post's distinct tokens are exploded once and joined to the term
+    words (a small, size-checked table); a term matches when the number of
+    its distinct words found equals its word count.  ``keys`` (default: the
+    id column) identify a post; repeated rows of one post count once.
     """
-    tokens = posts.select(F.col(id_col).alias("_pid"), F.explode(F.array_distinct(word_tokens(F.col("text")))).alias("w"))
+    from murmur.sources.tables import sized_broadcast
+
+    keys = list(keys or [id_col])
+    tokens = posts.select(*keys, F.explode(F.array_distinct(word_tokens(F.col("text")))).alias("w"))
     term_words = terms.select(
         "term", F.size(F.array_distinct("words")).alias("n_words"), F.explode(F.array_distinct("words")).alias("w")
     )
-    from murmur.sources.tables import sized_broadcast
-
     hits = tokens.join(sized_broadcast(term_words), "w")
     return (
-        hits.groupBy("_pid", "term", "n_words")
-        .agg(F.count("*").alias("found"))
+        hits.groupBy(*keys, "term", "n_words")
+        .agg(F.countDistinct("w").alias("found"))
         .where(F.col("found") == F.col("n_words"))
-        .select(F.col("_pid").alias(id_col), "term")
+        .select(*keys, "term")
     )
 
 

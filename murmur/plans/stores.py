@@ -51,13 +51,15 @@ def current_sentences(
     end: _dt.datetime | None = None,
     view: str = SENTENCE_VIEW,
 ) -> DataFrame:
-    """The sentence table as its current state, registered as a SQL view.
+    """The sentence table as its current state, registered as SQL views
+    ``tweets_by_sentence`` (or ``view``) and ``current_sentences``.
 
     ``start``/``end`` bound ``datetime`` (inclusive) and prune the scan.
     """
     use_utc(spark)
     df = current_sentences_of(read_table(spark, data_dir, "sentence_store"), start, end)
     df.createOrReplaceTempView(view)
+    df.createOrReplaceTempView("current_sentences")
     return df
 
 
@@ -68,10 +70,12 @@ def current_tags(
     end: _dt.datetime | None = None,
     view: str = TAG_VIEW,
 ) -> DataFrame:
-    """The tag table as its current state, registered as a SQL view."""
+    """The tag table as its current state, registered as SQL views
+    ``tag_sentiment`` (or ``view``) and ``current_tags``."""
     use_utc(spark)
     df = current_tags_of(read_table(spark, data_dir, "tag_store"), start, end)
     df.createOrReplaceTempView(view)
+    df.createOrReplaceTempView("current_tags")
     return df
 
 

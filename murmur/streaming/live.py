@@ -106,8 +106,7 @@ def stream_track_terms(
 
     def prepare(batch: DataFrame) -> DataFrame:
         posts = batch.select("id", "text", _window_start("created_at", ONE_HOUR))
-        matched = match_terms(posts.select("id", "text"), terms)
-        return matched.join(posts.select("id", "window_start").distinct(), "id")
+        return match_terms(posts, terms, keys=["id", "window_start"])
 
     def recompute(rows: DataFrame) -> DataFrame:
         return rows.groupBy("window_start", "term").agg(F.countDistinct("id").alias("posts"))
