@@ -165,6 +165,25 @@ def hop(frontier: DataFrame, edges: DataFrame, label: str, direction: str = "out
     return stepped.groupBy(F.col("_next").alias("vertex")).agg(F.sum("n").alias("n"))
 
 
+def hop_both(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Neighbours over any label in either direction, with path counts.
+
+    A union of the outgoing and incoming joins (an OR condition would force
+    a nested-loop join).
+    """
+    out = frontier.join(edges.select(F.col("src").alias("vertex"), F.col("dst").alias("_next")), "vertex")
+    inc = frontier.join(edges.select(F.col("dst").alias("vertex"), F.col("src").alias("_next")), "vertex")
+    both = out.unionByName(inc)
+    return both.groupBy(F.col("_next").alias("vertex")).agg(F.sum("n").alias("n"))
+
+
+def incident_edges(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges touching each frontier vertex, once per touching end, with path counts."""
+    by_src = edges.join(frontier.withColumnRenamed("vertex", "src"), "src")
+    by_dst = edges.join(frontier.withColumnRenamed("vertex", "dst"), "dst")
+    return by_src.unionByName(by_dst).groupBy("src", "dst", "label").agg(F.sum("n").alias("paths"))
+
+
 def paths_through_neighbours(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """For every edge e2, the paths (tweet t, edge e1 from t to v, e2 touching v).
 

@@ -30,12 +30,14 @@ def _blank_without_entities(value: Column) -> Column:
     return F.when(F.col("entities").isNull(), F.lit("")).otherwise(value)
 
 
-def flatten(posts: DataFrame) -> DataFrame:
+def flatten(posts: DataFrame, time_source: str = "created_at") -> DataFrame:
     """The post fields the tables store, normalised.
 
     Names and locations are lower-cased with non-ASCII deleted; a missing
     location is 'none', a missing reply target ''.  When mention extraction
     failed (``entities`` is null), location, reply and mentions are all ''.
+    ``datetime`` is the post's own time in whole seconds; pass
+    ``time_source="received_at"`` to stamp arrival time instead.
     """
     mentions = F.array_join(
         F.transform(F.col("entities.user_mentions"), lambda m: normalise_name(m["screen_name"])),
@@ -45,7 +47,7 @@ def flatten(posts: DataFrame) -> DataFrame:
         "id",
         F.col("id").cast("string").alias("tweet_id"),
         normalise_name(F.col("user.screen_name")).alias("user_id"),
-        F.date_trunc("second", F.col("created_at")).alias("datetime"),
+        F.date_trunc("second", F.coalesce(F.col(time_source), F.col("received_at"))).alias("datetime"),
         "text",
         "lang",
         _blank_without_entities(F.coalesce(normalise_name(F.col("user.location")), F.lit("none"))).alias("location"),

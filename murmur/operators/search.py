@@ -47,6 +47,30 @@ class Window:
         return c.between(F.lit(self.start), F.lit(self.end))
 
 
+# Histogram bucket widths the dashboard offers, narrowest first.
+BUCKET_PRESETS = [
+    _dt.timedelta(seconds=1),
+    _dt.timedelta(minutes=1),
+    _dt.timedelta(minutes=5),
+    _dt.timedelta(minutes=10),
+    _dt.timedelta(minutes=30),
+    _dt.timedelta(hours=1),
+    _dt.timedelta(hours=3),
+    _dt.timedelta(hours=12),
+    _dt.timedelta(days=1),
+    _dt.timedelta(weeks=1),
+    _dt.timedelta(days=30),
+    _dt.timedelta(days=365),
+]
+
+
+def bucket_width(window: Window, resolution: int = 100) -> _dt.timedelta:
+    """The widest preset no wider than the window span / ``resolution`` (about that many buckets)."""
+    target = (window.end - window.start) / resolution
+    fitting = [w for w in BUCKET_PRESETS if w <= target]
+    return fitting[-1] if fitting else BUCKET_PRESETS[0]
+
+
 def predicate(field: str = "tag", mode: str = "all", values: Sequence[str] | str | None = None) -> Column:
     """Column predicate of one search.
 

@@ -32,6 +32,10 @@ from murmur.sources.tables import fresh_name, new_version, read_table, sized_bro
 
 POST_FIELDS = ["tweet_id", "user_id", "datetime", "location", "reply_to", "mentions"]
 
+# Storage order inside the written files: by author, then post; by keyword, then time.
+SENTENCE_ORDER = ["user_id", "tweet_id", "datetime", "sentence_line"]
+TAG_ORDER = ["tag", "datetime", "userid", "tweetid", "sentence_line"]
+
 
 def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -165,9 +169,11 @@ def statuses_to_tables(
     lexicon, modifiers = _lexicon(spark, data_dir)
     rows = sentence_rows_of(statuses, lexicon, modifiers, langs)
     with session_conf(spark, REUSE_POST_PARTITIONING):
-        write_partitioned(rows.withColumn("date", F.to_date("datetime")), f"{out}/sentences", ["date"])
+        write_partitioned(
+            rows.withColumn("date", F.to_date("datetime")), f"{out}/sentences", ["date"], sort_by=SENTENCE_ORDER
+        )
     written = spark.read.parquet(f"{out}/sentences")
-    write_partitioned(tag_rows(written).withColumn("date", F.to_date("datetime")), f"{out}/tags", ["date"])
+    write_partitioned(tag_rows(written).withColumn("date", F.to_date("datetime")), f"{out}/tags", ["date"], sort_by=TAG_ORDER)
     write_partitioned(quarantined_posts(statuses, written, langs), f"{out}/quarantine", None)
     spark.createDataFrame([(out,)], "version string").coalesce(1).write.text(f"{root}/_versions/{fresh_name()}")
     return written.select(*SENTENCE_COLUMNS)

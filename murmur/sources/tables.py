@@ -71,6 +71,11 @@ def read_lines_stream(
     return _stream_reader(spark, schema, data_dir, name, max_files).parquet(data_dir)
 
 
+def preview(df: DataFrame, n: int = 20) -> None:
+    """Print the first ``n`` rows (only those rows reach the driver)."""
+    df.show(n, truncate=False)
+
+
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking it is small; else leave it to the planner."""
     if df.count() <= limit:
@@ -88,18 +93,30 @@ def new_version(root: str) -> str:
     return f"{root.rstrip('/')}/v={fresh_name()}"
 
 
-def write_partitioned(df: DataFrame, path: str, cols: list[str] | None, mode: str = "errorifexists") -> None:
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    cols: list[str] | None,
+    mode: str = "errorifexists",
+    sort_by: list[str] | None = None,
+) -> None:
     """Write ``df`` to ``path``, partitioned by ``cols``, in files of a sensible size.
 
     A rebalance on the partition columns lets adaptive execution cut each
     partition value into tasks of the advisory size (and merge small ones),
     so a busy day is written by many tasks and a quiet one by few, instead of
-    every task writing a small file for every value it holds.
+    every task writing a small file for every value it holds.  ``sort_by``
+    clusters rows inside each file.
     """
     if cols:
-        df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
-    else:
-        df.write.mode(mode).parquet(path)
+        df = df.hint("rebalance", *cols)
+    if sort_by:
+        # Clustered files: Parquet min/max statistics then skip row groups on key lookups.
+        df = df.sortWithinPartitions(*sort_by)
+    writer = df.write.mode(mode)
+    if cols:
+        writer = writer.partitionBy(*cols)
+    writer.parquet(path)
 
 
 def write_versioned(

@@ -85,3 +85,25 @@ def test_stable_sample_grows_with_fraction(spark):
     large = {r.id for r in ids.where(stable_sample(F.col("id"), 0.3)).collect()}
     assert small <= large
     assert 100 < len(small) < 300
+
+
+def test_bucket_width_presets():
+    import datetime as dt
+
+    from murmur.operators.search import Window, bucket_width
+
+    w = Window.around(dt.datetime(2026, 3, 29, 12, 30))
+    assert bucket_width(w) == dt.timedelta(minutes=10)
+    assert bucket_width(Window.around(dt.datetime(2026, 3, 29), back=dt.timedelta(days=365))) == dt.timedelta(days=1)
+
+
+def test_hops_both_ways_and_incident_edges(spark):
+    from murmur.operators.graph import hop_both, incident_edges
+
+    edges = spark.createDataFrame(
+        [("a", "b", "x"), ("c", "a", "y"), ("b", "c", "x")], "src string, dst string, label string"
+    )
+    start = spark.createDataFrame([("a", 1)], "vertex string, n long")
+    assert {(r.vertex, r.n) for r in hop_both(start, edges).collect()} == {("b", 1), ("c", 1)}
+    touched = {(r.src, r.dst, r.paths) for r in incident_edges(start, edges).collect()}
+    assert touched == {("a", "b", 1), ("c", "a", 1)}
