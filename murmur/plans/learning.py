@@ -64,7 +64,6 @@ def learn_table(examples: DataFrame, modifiers: DataFrame, rounds: int = ROUNDS)
     train = examples.where(~F.col("held_out")).select("tweet_id", "entry_pos", "sentence", "label")
     sent = ["tweet_id", "entry_pos"]
     occ = _factor_pairs(train, modifiers).join(train.select(*sent, "label"), sent)
-    occ = occ.withColumn("occ", F.monotonically_increasing_id())
     stats = occ.groupBy("word").agg(
         F.count(F.when(F.col("label") == 0, 1)).alias("zero"),
         F.countDistinct(F.when(F.col("label") != 0, F.struct(*sent))).alias("scored"),

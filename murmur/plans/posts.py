@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from murmur.functions.text import word_tokens
 from murmur.operators.feed import encode_record
 from murmur.operators.posts import (
+    first_delivery,
     flatten,
     in_languages,
     latest_delivery,
@@ -130,8 +131,6 @@ def sentence_rows_of(
 
     ``first`` keeps each post's first delivery instead of its latest.
     """
-    from murmur.operators.posts import first_delivery
-
     posts = first_delivery(statuses) if first else latest_delivery(statuses)
     flat = flatten(posts).where(in_languages(F.col("lang"), langs))
     scored = scored_sentences(flat, lexicon, modifiers, POST_FIELDS)
