@@ -23,7 +23,12 @@ def run(
     trigger: dict | None = None,
     name: str | None = None,
 ):
-    """Run ``handle(batch, batch_id)`` per micro-batch; waits when catching up."""
+    """Run ``handle(batch, batch_id)`` per micro-batch.
+
+    Catching up (``availableNow``) waits until the stream stops; a live
+    trigger returns once everything landed so far is processed, leaving the
+    query running (stop it with ``query.stop()``).
+    """
     trigger = trigger or CATCH_UP
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if name:
@@ -31,6 +36,8 @@ def run(
     query = writer.trigger(**trigger).start()
     if trigger.get("availableNow") or trigger.get("once"):
         query.awaitTermination()
+    else:
+        query.processAllAvailable()
     return query
 
 
