@@ -107,3 +107,18 @@ def test_hops_both_ways_and_incident_edges(spark):
     assert {(r.vertex, r.n) for r in hop_both(start, edges).collect()} == {("b", 1), ("c", 1)}
     touched = {(r.src, r.dst, r.paths) for r in incident_edges(start, edges).collect()}
     assert touched == {("a", "b", 1), ("c", "a", 1)}
+
+
+def test_number_rows_matches_a_global_row_number(spark):
+    from pyspark.sql import Window
+
+    from murmur.operators.ranking import number_rows
+
+    df = spark.range(0, 20000, 1, 12).select(
+        (F.col("id") * 7919 % 20011).alias("k"), (F.col("id") % 13).alias("g")
+    )
+    order = [F.col("g").desc(), F.col("k").asc()]
+    got = {(r.position, r.k) for r in number_rows(df, order).collect()}
+    w = Window.orderBy(*order)
+    expected = {(r.p, r.k) for r in df.select(F.row_number().over(w).alias("p"), "k").collect()}
+    assert got == expected
