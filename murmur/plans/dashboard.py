@@ -13,7 +13,6 @@ import datetime as _dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from murmur.operators.ranking import top_k
 from murmur.operators.search import Window, predicate
 from murmur.plans.stores import current_tags_of
 from murmur.schemas import TAG_COLUMNS, TAG_KEY
-from murmur.session import scratch_path, use_utc
+from murmur.session import checkpoint_root, scratch_path, use_utc
 from murmur.sources.tables import new_version, read_table
 
 DEFAULT_NOW = _dt.datetime(2026, 3, 29, 12, 30, tzinfo=_dt.timezone.utc)
@@ -273,24 +272,23 @@ def dashboard_refresh(
 ) -> DataFrame:
     """One refresh: all seven panels from a single filtered read.
 
-    The matching rows are read once and kept (memory, spilling to disk), so
-    every panel sees the same snapshot; each panel is written to its own
-    output under ``out_dir``.  Returns the number of rows per panel.
+    The matching rows are read once and checkpointed, so every panel sees
+    the same snapshot; each panel is written to its own output under a new
+    version of ``out_dir``.  Returns the number of rows per panel.
     """
     out = new_version(out_dir or scratch_path(spark, "dashboard_refresh"))
-    rows = _search(spark, data_dir, now, field, mode, values).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows.count()
-
-        def write(name: str) -> str:
-            PANELS[name](rows, now).write.parquet(f"{out}/{name}")
-            return name
-
-        # The panels are independent jobs over the kept rows: submit them together.
-        with ThreadPoolExecutor(max_workers=len(PANELS)) as pool:
-            list(pool.map(write, PANELS))
-    finally:
-        rows.unpersist()
+    checkpoint_root(spark)
+    # A reliable checkpoint of the matching rows is the one snapshot every
+    # panel reads, even if an executor is lost or the table grows meanwhile.
+    rows = _search(spark, data_dir, now, field, mode, values).checkpoint(eager=True)
+
+    def write(name: str) -> str:
+        PANELS[name](rows, now).write.parquet(f"{out}/{name}")
+        return name
+
+    # The panels are independent jobs over the snapshot: submit them together.
+    with ThreadPoolExecutor(max_workers=len(PANELS)) as pool:
+        list(pool.map(write, PANELS))
     counts = [
         spark.read.parquet(f"{out}/{name}").agg(F.count("*").alias("rows")).select(F.lit(name).alias("panel"), "rows")
         for name in PANELS
