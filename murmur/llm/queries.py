@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from murmur.llm.fingerprints import compare_with_edits
 from murmur.llm.host_rules import apply_host_rules
+from murmur.llm.jaccard_join import near_duplicates
 from murmur.llm.language import id_remainder, identify_languages, learn_languages
 from murmur.llm.mixture import mix_sources, word_count
 from murmur.llm.pieces import encode_documents
@@ -65,6 +66,11 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents that share at least 85 % of their runs of four words."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"), run_words=4, percent=85)
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict every document's language; a fifth of the documents is held out of training."""
     docs = read_table(spark, sf_dir, "documents")
