@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.flat import distinct, keyed, lines_of, mapped, repeated, shingles, text_slices, words_of
-from murmur.session import checkpoint_root
+from murmur.session import stored
 from murmur.sources import sized_broadcast
 
 WINDOW_WORDS = 8
@@ -121,9 +121,8 @@ def apply_host_rules(
     judged by themselves alone.  Rows with the same id are judged one by one.
     An empty table gives an empty result; other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    judged = measure(docs, id_col, host_col, text_col).withColumn("failed", failed).checkpoint()
+    judged = stored(measure(docs, id_col, host_col, text_col).withColumn("failed", failed))
     bad = host_rates(judged.where(F.col("host").isNotNull())).where(F.col("failure_rate") > max_host_rate)
     hosts = sized_broadcast(bad.select("host", F.lit(True).alias("bad_host")), 100_000)
     return judged.join(hosts, "host", "left").select(

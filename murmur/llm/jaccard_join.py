@@ -10,6 +10,8 @@ Texts that are already linked through others need no comparison.  So each
 member of a matched list is first compared with the list's smallest id alone,
 and only pairs from different components after that: a thousand copies with
 small edits cost about a thousand comparisons, and no link between components is lost.
+Of those pairs, most are ruled out by how few of their first runs they share.
+Long lists are compared in blocks, which hand on only the pairs that remain.
 """
 
 from __future__ import annotations
@@ -18,16 +20,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.flat import keyed, mix, shingles, text_slices, words_of
 from murmur.operators.components import connected_components
-from murmur.session import checkpoint_root
+from murmur.session import stored
 from murmur.sources import sized_broadcast
 
 #: Runs in more than one of so many texts come last; there are at most this many times a text's mean number of runs.
 COMMON_SHARE = 1000
+#: Lists with more members are compared in blocks of about so many.
+LONG_LIST = 50
+BLOCK = 400
 _COMMON = np.uint64(1 << 62)
 
 
@@ -76,7 +82,7 @@ def _first_runs(rows: DataFrame, size: int, percent: int, common: np.ndarray) ->
                 order = np.argsort(place)
                 order = order[np.argsort(owner[order], kind="stable")]
                 first = np.cumsum(n) - n
-                length = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
+                length = np.where(n > 0, _start_length(n, percent), 0)
                 start = runs[order][np.arange(len(runs)) - np.repeat(first, n) < np.repeat(length, n)]
                 bounds = np.concatenate(([0], np.cumsum(length)))
                 digests = []
@@ -115,8 +121,10 @@ def _whole_sets(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(read, f"id {kind}, runs array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _linked(pairs: DataFrame, rows: DataFrame, run_words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough; only texts of these pairs are read again."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    sets = stored(_whole_sets(rows.join(sized_broadcast(wanted), "id", "left_semi"), run_words))
     left = sets.select(F.col("id").alias("a"), F.col("runs").alias("a_runs"))
     right = sets.select(F.col("id").alias("b"), F.col("runs").alias("b_runs"))
     both = pairs.join(right, "b").join(left, "a")
@@ -125,6 +133,83 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * union).select("a", "b")
 
 
+def _share(n, whole: int):
+    """`n` divided by `whole`, rounded up; for columns and arrays."""
+    return F.ceil(n / whole) if isinstance(n, Column) else -(-n // whole)
+
+
+def _start_length(n, percent: int):
+    """How many first runs of a set of `n` decide whether it can match another."""
+    return n - _share(percent * n, 100) + 1
+
+
+def _least_shared(a_n, b_n, percent: int, larger):
+    """How many first runs two sets must share if they are similar enough.
+
+    Past the first runs of whichever set's end earlier, only the rest of that set can be shared.
+    """
+    whole = _share(percent * (a_n + b_n), 100 + percent)
+    return whole - larger(a_n - _start_length(a_n, percent), b_n - _start_length(b_n, percent))
+
+
+def _may_match(pairs: DataFrame, starts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of `pairs` (a, b, a_n, b_n) that share enough of their first runs."""
+    for side in "ba":
+        pairs = pairs.join(starts.select(F.col("id").alias(side), F.col("start").alias(f"{side}_start")), side)
+    need = _least_shared(F.col("a_n"), F.col("b_n"), percent, F.greatest)
+    return pairs.where(F.size(F.array_intersect("a_start", "b_start")) >= need).select("a", "b")
+
+
+def _pairs_of_block(percent: int):
+    def compare(table: pa.Table) -> pa.Table:
+        ids, n = table["id"], table["n"].to_numpy()
+        component = table["component"].to_numpy()
+        starts = table["start"].combine_chunks()
+        tokens = starts.flatten().to_numpy()
+        owner = np.repeat(np.arange(len(n)), np.diff(starts.offsets.to_numpy()))
+        order = np.argsort(tokens)
+        tokens, owner = tokens[order], owner[order]
+        new = np.concatenate(([True], tokens[1:] != tokens[:-1]))
+        column = np.cumsum(new) - 1
+        sizes = np.bincount(column)
+        column = (np.cumsum(sizes > 1) - 1)[column][sizes[column] > 1]
+        owner = owner[np.repeat(sizes > 1, sizes)]
+        shared = np.zeros((len(n), len(n)), np.float32)
+        step = 4096
+        for lo in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+            a, b = np.searchsorted(column, (lo, lo + step))
+            has = np.zeros((len(n), step), np.float32)
+            has[owner[a:b], column[a:b] - lo] = 1
+            shared += has @ has.T
+        a_n, b_n = n[:, None], n[None, :]
+        close = np.minimum(a_n, b_n) * 100 >= np.maximum(a_n, b_n) * percent
+        open_pair = np.triu(close & (component[:, None] != component[None, :]), 1)
+        a, b = np.nonzero(open_pair & (shared >= _least_shared(a_n, b_n, percent, np.maximum)))
+        one, other = ids.take(pa.array(a)), ids.take(pa.array(b))
+        return pa.table({"a": pc.min_element_wise(one, other), "b": pc.max_element_wise(one, other)})
+
+    return compare
+
+
+def _open_pairs(members: DataFrame, starts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members (list, id, n, component) of the same list that may be similar and aren't yet linked."""
+    sizes = members.groupBy("list").agg(F.count("*").alias("members"), F.count_distinct("component").alias("components"))
+    members = members.join(sizes.where("components > 1").drop("components"), "list")
+    short = members.where(F.col("members") <= LONG_LIST)
+    one, other = (short.select("list", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "component"))) for side in "ab")
+    close = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
+    pairs = one.join(other, "list").where((F.col("a_id") < F.col("b_id")) & (F.col("a_component") != F.col("b_component")) & close)
+    pairs = _may_match(pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), "a_n", "b_n").distinct(), starts, percent)
+
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    long = members.where(F.col("members") > LONG_LIST).join(starts, "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    long = long.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    long = long.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    kind = members.schema["id"].dataType.simpleString()
+    found = long.groupBy("list", "low", "high").applyInArrow(_pairs_of_block(percent), f"a {kind}, b {kind}")
+    return pairs.unionByName(found).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_words: int = 5, percent: int = 80) -> DataFrame:
     """Id, `n_shingles` and `component_id` (the smallest id reachable by links) of every row.
 
@@ -134,49 +219,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are linked to nothing.  Ids must be unique and not null.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = _first_runs(rows, run_words, percent, _common_runs(rows, run_words)).checkpoint()
+    signed = stored(_first_runs(rows, run_words, percent, _common_runs(rows, run_words)))
     filled = signed.where("n > 0")
     # Equal sets count once, under their smallest id; sets with equal size and first runs are one group.
-    sets = filled.groupBy("same_start", "same_set").agg(F.min("id").alias("id"), F.first("n").alias("n")).checkpoint()
+    sets = stored(filled.groupBy("same_start", "same_set").agg(F.min("id").alias("id"), F.first("n").alias("n")))
     groups = filled.groupBy("same_start").agg(F.min(F.struct("id", "start")).alias("g")).select(F.col("g.id").alias("group"), "same_start", "g.start")
     tokens = groups.select("group", F.explode("start").alias("token")).repartition("token")
     lists = tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.bit_xor(F.xxhash64("group")).alias("all"))
     # Many tokens have the same groups: one of them is enough.
     chosen = lists.where("n > 1").groupBy("n", "low", "all").agg(F.min("token").alias("token")).select("token")
-    matched = tokens.join(chosen, "token").checkpoint()
-    named = groups.select("group", "same_start")
+    matched = stored(tokens.join(chosen, "token"))
+    named = sets.groupBy("same_start").agg(F.min("id").alias("group"))
     crowded = sets.groupBy("same_start").agg(F.count("*").alias("n")).where("n > 1").select("same_start")
     within = sets.join(crowded, "same_start").select(F.xxhash64("same_start").alias("list"), "id", "n")
     across = matched.join(named, "group").join(sets, "same_start").select(F.col("token").alias("list"), "id", "n")
-    members = across.unionByName(within).distinct().checkpoint()
+    members = stored(across.unionByName(within).distinct())
 
-    wanted = sized_broadcast(members.select("id").distinct())
-    runs = _whole_sets(rows.join(wanted, "id", "left_semi"), run_words).checkpoint()
+    starts = filled.select("id", "start").join(sets.select("id"), "id", "left_semi")
     close = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
 
     leaders = members.groupBy("list").agg(F.min(F.struct("id", "n")).alias("low"))
-    stars = (
+    stars = stored(
         members.join(leaders, "list")
         .select(F.col("low.id").alias("a"), F.col("id").alias("b"), F.col("low.n").alias("a_n"), F.col("n").alias("b_n"))
         .where((F.col("a") != F.col("b")) & close)
-        .select("a", "b")
         .distinct()
-        .checkpoint()
     )
-    links = _linked(stars, runs, percent).checkpoint()
+    links = stored(_linked(stored(_may_match(stars, starts, percent)), rows, run_words, percent))
     known = connected_components(links)
-    placed = members.join(known.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
-    one, other = (placed.select("list", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "component"))) for side in "ab")
-    rest = (
-        one.join(other, "list")
-        .where((F.col("a_id") < F.col("b_id")) & (F.col("a_component") != F.col("b_component")) & close)
-        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    links = links.unionByName(_linked(rest, runs, percent)).checkpoint()
+    placed = stored(members.join(known.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")))
+    rest = stored(_open_pairs(placed, starts, percent).join(stars, ["a", "b"], "left_anti"))
+    links = stored(links.unionByName(_linked(rest, rows, run_words, percent)))
 
     final = connected_components(links).withColumnRenamed("node", "id")
     labels = sets.join(final, "id", "left").select("same_set", F.coalesce("component", "id").alias("component"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.session import checkpoint_root
+from murmur.session import stored
 
 NONE = "none"
 
@@ -36,14 +36,14 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     contradict one another, raking can't meet all of them: after `most_rounds`
     rounds a ValueError says how far off it is.
     """
-    now = cells.withColumn("share", F.col("tokens").cast("double")).checkpoint()
+    now = stored(cells.withColumn("share", F.col("tokens").cast("double")))
     off = 0.0
     for _ in range(most_rounds):
         off = 0.0
         for margin, wanted in targets.items():
             sums = now.groupBy(margin).agg(F.sum("share").alias("sum")).join(wanted, margin, "left")
             scale = F.when(F.col("sum") > 0, F.coalesce("target", F.lit(0.0)) / F.col("sum")).otherwise(0.0)
-            now = now.join(sums.select(margin, scale.alias("scale")), margin).withColumn("share", F.col("share") * F.col("scale")).checkpoint()
+            now = stored(now.join(sums.select(margin, scale.alias("scale")), margin).withColumn("share", F.col("share") * F.col("scale")))
             worst = now.where("share > 0").agg(F.max(F.abs(F.col("scale") - 1))).first()[0]
             off = max(off, worst or 0.0)
             now = now.drop("scale")
@@ -68,17 +68,16 @@ def mix_sources(
     probability 0 if the whole combination has no tokens.  The draw is a hash of id and seed: rows with the same id
     and combination are taken or left together, and every run takes the same ones.
     """
-    checkpoint_root(docs.sparkSession)
     named = [F.coalesce(F.col(m).cast("string"), F.lit(NONE)).alias(f"m{k}") for k, m in enumerate(margins)]
     columns = [f"m{k}" for k in range(len(margins))]
-    rows = docs.select(F.col(id_col).alias("id"), *named, F.coalesce(F.col(tokens_col), F.lit(0)).cast("long").alias("tokens")).checkpoint()
-    cells = rows.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").checkpoint()
+    rows = stored(docs.select(F.col(id_col).alias("id"), *named, F.coalesce(F.col(tokens_col), F.lit(0)).cast("long").alias("tokens")))
+    cells = stored(rows.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
     wanted = {}
     for column, margin in zip(columns, margins, strict=True):
         own = (targets or {}).get(margin)
-        wanted[column] = (
+        wanted[column] = stored(
             tempered_targets(cells, column) if own is None else own.select(F.col(margin).cast("string").alias(column), "target")
-        ).checkpoint()
+        )
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     weights = rake(cells, wanted).withColumn("weight", F.col("share") * total / F.col("tokens")).drop("tokens", "share")
     largest = weights.agg(F.max("weight")).first()[0] or 1.0

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.session import stored
 from murmur.sources import sized_broadcast
 
 RECORD_ID = "urn:page:"
@@ -59,7 +60,7 @@ def write_archives(
         .drop("n")
     )
     revisit = F.coalesce(F.col("kept") != F.col("id"), F.lit(False))
-    rows = rows.join(sized_broadcast(kept.checkpoint(), 100_000), "digest", "left").withColumn("revisit", revisit)
+    rows = rows.join(sized_broadcast(stored(kept), 100_000), "digest", "left").withColumn("revisit", revisit)
     segments = F.when(F.col("revisit"), 1).otherwise(F.greatest(F.lit(1), F.ceil(F.col("size") / segment_bytes))).cast("int")
     rows = rows.withColumn("segments", segments).select("*", F.explode(F.sequence(F.lit(1), "segments")).alias("segment"))
     first = F.col("segment") == 1
