@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.session import checkpoint_root
+from murmur.session import stored
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -24,9 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are of any type that has an order.  Repeated edges, loops and edges
     with a null end are ignored.
     """
-    checkpoint_root(edges.sparkSession)
     larger, smaller = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    now = edges.where("a != b").select(larger, smaller).distinct().checkpoint()
+    now = stored(edges.where("a != b").select(larger, smaller).distinct())
     state = _state(now)
     while True:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -34,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         parent = large.groupBy("a").agg(F.min("b").alias("low"))
         moved = large.join(parent, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        now = moved.unionByName(parent.withColumnRenamed("low", "b")).distinct().checkpoint()
+        now = stored(moved.unionByName(parent.withColumnRenamed("low", "b")).distinct())
         before, state = state, _state(now)
         if state == before:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -61,6 +61,17 @@ def scratch_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/murmur/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str = "steps") -> DataFrame:
+    """``df`` written once to a fresh folder and read back: a step that later steps reuse.
+
+    The files lie in the shared checkpoint folder, so nothing before them is
+    computed again when an executor is lost.
+    """
+    path = scratch_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def builder(app: str = "murmur", master: str | None = None) -> SparkSession.Builder:
     """Session defaults the jobs are tuned for: AQE on, UTC, UI off."""
     b = SparkSession.builder.appName(app)
