@@ -29,8 +29,8 @@ from murmur.operators.components import connected_components
 from murmur.session import stored
 from murmur.sources import sized_broadcast
 
-#: Runs in more than one of so many texts come last; there are at most this many times a text's mean number of runs.
-COMMON_SHARE = 1000
+#: So many of the commonest runs, each in at least ten texts, are known to every task (8 bytes each) and come last.
+MOST_COMMON = 1_000_000
 #: Lists with more members are compared in blocks of about so many.
 LONG_LIST = 50
 BLOCK = 400
@@ -50,7 +50,11 @@ def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np
 
 
 def _common_runs(rows: DataFrame, size: int) -> np.ndarray:
-    """Runs that many texts contain, from the rarest to the commonest."""
+    """The commonest runs, from the rarer to the commonest.
+
+    Tasks report runs that they met more than once.  The order of runs decides
+    only how much has to be compared, never the result.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,9 +64,8 @@ def _common_runs(rows: DataFrame, size: int) -> np.ndarray:
             again = n > 1
             yield pa.RecordBatch.from_arrays([pa.array(found[starts[again]].view(np.int64)), pa.array(n[again])], ["run", "n"])
 
-    least = max(10, rows.count() // COMMON_SHARE)
-    counts = rows.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    found = counts.toArrow()
+    counts = rows.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where("n >= 10")
+    found = counts.orderBy(F.desc("n"), "run").limit(MOST_COMMON).toArrow()
     return found["run"].to_numpy()[np.lexsort((found["run"].to_numpy(), found["n"].to_numpy()))].view(np.uint64)
 
 

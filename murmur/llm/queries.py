@@ -13,6 +13,7 @@ from murmur.llm.jaccard_join import near_duplicates
 from murmur.llm.language import id_remainder, identify_languages, learn_languages
 from murmur.llm.mixture import mix_sources, word_count
 from murmur.llm.pieces import encode_documents
+from murmur.llm.suffix_dedup import remove_repeats
 from murmur.llm.toxicity import learn_toxicity, score_toxicity
 from murmur.llm.warc import RECORD_ID, read_archives, write_archives
 from murmur.session import scratch_path
@@ -84,6 +85,17 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compare_with_edits(read_table(spark, sf_dir, "documents"))
 
 
+def repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove from every document what occurred before, and tell how much that was."""
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def piece_ids(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and give digests of both.
 
