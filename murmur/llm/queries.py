@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from murmur.llm.fingerprints import compare_with_edits
 from murmur.llm.host_rules import apply_host_rules
+from murmur.llm.html_text import extract_text, learn_main_text
 from murmur.llm.jaccard_join import near_duplicates
 from murmur.llm.language import id_remainder, identify_languages, learn_languages
 from murmur.llm.mixture import mix_sources, word_count
@@ -72,6 +73,13 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, sf_dir, "documents"), run_words=4, percent=85)
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract every page's main text."""
+    pages = read_table(spark, sf_dir, "pages").withColumn("page", F.struct("page_id", "url"))
+    found = extract_text(pages, learn_main_text(pages), id_col="page")
+    return found.select("page.page_id", "page.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict every document's language; a fifth of the documents is held out of training."""
     docs = read_table(spark, sf_dir, "documents")

@@ -15,7 +15,7 @@ A byte goes if it lies in a string of `LENGTH` bytes that also starts earlier.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -257,13 +257,15 @@ def repeated_runs(rows: DataFrame) -> DataFrame:
     return whole.unionByName(runs)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carried: Sequence[str] = ()) -> DataFrame:
     """For every row: `n_bytes`, the removed `spans` (start, end; in bytes, in order, apart) and the `kept` bytes.
 
     Texts are UTF-8.  A string counts as earlier in a text with a smaller id or
     further up in the same text, and strings are judged on the texts as given.
     Null texts are empty; texts under 100 bytes stay whole.  Ids must be unique integers.
+    The columns named in `carried` are returned as they are, in a struct `row`.
     """
+    row = F.struct(*map(F.col, carried)) if carried else F.lit(None).cast("boolean")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     runs = repeated_runs(rows).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
@@ -288,11 +290,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(sizes, pa.int64()),
-                    pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary()),
+                    pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary()), batch.column(3),
                 ],
-                ["id", "n_bytes", "spans", "kept"],
+                ["id", "n_bytes", "spans", "kept", "row"],
             )
 
-    schema = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    joined = rows.join(runs, "id", "left").select("id", "text", "runs")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), row.alias("row"))
+    joined = texts.join(runs, "id", "left").select("id", "text", "runs", "row")
+    schema = f"id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, row {joined.schema['row'].dataType.simpleString()}"
     return joined.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
