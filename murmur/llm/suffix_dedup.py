@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.llm.flat import hash_ranges, mix, text_slices
+from murmur.llm.flat import hash_ranges, keyed, mix, repeated, text_slices
 from murmur.session import stored
 
 LENGTH = 100
@@ -148,8 +148,31 @@ def _found(doc: np.ndarray, first: np.ndarray, last: np.ndarray, parts: list[tup
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
+def _with_partner(table: pa.Table) -> pa.Table:
+    """The regions that can hold an equal string.
+
+    Two strings with the same anchor also agree in the forty bytes before it or
+    in the forty behind it, as they have eighty bytes besides the anchor.
+    """
+    regions = table["bytes"].combine_chunks()
+    data = np.frombuffer(regions.buffers()[2], np.uint8)
+    bounds = np.frombuffer(regions.buffers()[1], np.int32)[regions.offset : regions.offset + len(regions) + 1].astype(np.int64)
+    at = bounds[:-1] + table["offset"].to_numpy()
+    anchor = table["anchor"].to_numpy().view(np.uint64)
+    half = _BEFORE // 2
+    keep = np.zeros(len(at), bool)
+    for start, end in ((at - half, at), (at + ANCHOR, at + ANCHOR + half)):
+        inside = np.flatnonzero((start >= bounds[:-1]) & (end <= bounds[1:]))
+        keep[inside] |= repeated(keyed(hash_ranges(data, start[inside], end[inside]), anchor[inside]))
+    return table.filter(pa.array(keep))
+
+
 def _search_shard(table: pa.Table) -> pa.Table:
     """Strings of one shard that start earlier in the same shard."""
+    if table["shards"][0].as_py() == 1:
+        table = _with_partner(table)
+        if not table.num_rows:
+            return _found(*(np.zeros(0, np.int64) for _ in range(3)))
     regions = table["bytes"].combine_chunks()
     text = np.frombuffer(b"".join(regions.to_pylist()), np.uint8)
     size = np.array([len(r.as_buffer()) for r in regions])
@@ -214,7 +237,7 @@ def _anchor_rows(rows: DataFrame) -> DataFrame:
 
 
 def _edge_regions(rows: DataFrame, edges: DataFrame) -> DataFrame:
-    """(anchor, id, start, bytes): the surroundings of the given anchors."""
+    """(anchor, id, start, offset, bytes): the surroundings of the given anchors, which start at `offset` in them."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,12 +247,12 @@ def _edge_regions(rows: DataFrame, edges: DataFrame) -> DataFrame:
                 starts = np.maximum(at - _BEFORE, 0)
                 parts = [data[a:b] for a, b in zip(starts.tolist(), (at + LENGTH).tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [anchors.values.field("anchor"), pa.array([doc.as_py()] * len(at), pa.int64()), pa.array(starts, pa.int64()), pa.array(parts, pa.binary())],
-                    ["anchor", "id", "start", "bytes"],
+                    [anchors.values.field("anchor"), pa.array([doc.as_py()] * len(at), pa.int64()), pa.array(starts, pa.int64()), pa.array(at - starts, pa.int64()), pa.array(parts, pa.binary())],
+                    ["anchor", "id", "start", "offset", "bytes"],
                 )
 
     wanted = edges.groupBy("id").agg(F.collect_list(F.struct("anchor", "at")).alias("anchors"))
-    return rows.join(wanted, "id").select("id", "text", "anchors").mapInArrow(work, "anchor long, id long, start long, bytes binary")
+    return rows.join(wanted, "id").select("id", "text", "anchors").mapInArrow(work, "anchor long, id long, start long, offset long, bytes binary")
 
 
 def repeated_runs(rows: DataFrame) -> DataFrame:
