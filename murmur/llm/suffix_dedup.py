@@ -69,7 +69,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     n = len(text)
     padded = np.concatenate((text, np.zeros(8, np.uint8)))
     key = np.ndarray((n,), ">u8", padded, strides=(1,)).astype(np.uint64)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     new = np.concatenate((np.ones(min(n, 1), bool), key[order][1:] != key[order][:-1]))
     rank = np.zeros(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0)) + 1
@@ -80,7 +80,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         # Nothing follows the last suffixes, so of equal ones the shorter comes first.
         follows = np.where(suffixes + reach < n, rank[np.minimum(suffixes + reach, n - 1)], -suffixes)
         group = rank[suffixes]
-        sorted_ = np.lexsort((follows, group))
+        sorted_ = np.argsort(group * (2 * n + 1) + follows + n)
         suffixes, follows, group = suffixes[sorted_], follows[sorted_], group[sorted_]
         order[slots] = suffixes
         first_of_group = np.concatenate(([True], group[1:] != group[:-1]))
