@@ -24,7 +24,7 @@ from murmur.functions.records import (
 from murmur.functions.text import ascii_only
 from murmur.functions.time import parse_record_time, utc_time_text
 
-NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Reasons a line is set aside, in the order they are checked.
 REASONS = ["field_count", "bad_id", "bad_time", "no_sentences", "bad_score"]
@@ -44,7 +44,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     entries = split_literal(F.get(f, 2), SENT_SEP)
     reason = (
         F.when((F.size(f) != FIELD_COUNT) | (F.get(f, 7) != ""), F.lit("field_count"))
-        .when(~F.get(f, 0).rlike(r"^[0-9]+$"), F.lit("bad_id"))
+        .when(~F.get(f, 0).rlike(r"^[0-9]+\z"), F.lit("bad_id"))
         .when(time.isNull(), F.lit("bad_time"))
         .when(F.get(f, 2) == "", F.lit("no_sentences"))
         .when(~F.forall(entries, _entry_ok), F.lit("bad_score"))

@@ -19,8 +19,8 @@ def _pick(df: DataFrame, key: Sequence[str], version: Sequence[str], agg) -> Dat
     others = [c for c in df.columns if c not in key]
     if not others:
         return df.select(*key).distinct()
-    order = F.struct(*[F.col(c) for c in version], *[F.col(c) for c in others if c not in version])
-    picked = df.groupBy(*key).agg(agg(F.struct(*[F.col(c) for c in others]), order).alias("_row"))
+    row = F.struct(*version, *[c for c in others if c not in version])
+    picked = df.groupBy(*key).agg(agg(row).alias("_row"))
     return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
@@ -30,9 +30,9 @@ def latest_by_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) ->
     Remaining columns break ties, so the choice is deterministic even when
     two rows share a key and a version but differ.
     """
-    return _pick(df, key, version, F.max_by)
+    return _pick(df, key, version, F.max)
 
 
 def first_by_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One row per ``key``: the one with the smallest ``version``."""
-    return _pick(df, key, version, F.min_by)
+    return _pick(df, key, version, F.min)

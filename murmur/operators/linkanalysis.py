@@ -10,25 +10,15 @@ the block changed.  A lost executor recomputes at most one block.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmur.operators.components import connected_components
 from murmur.operators.graph import mention_names
-from murmur.session import checkpoint_root
+from murmur.session import stored
 
 STEPS_PER_BLOCK = 10
 
-# Per-user state is broadcast to the link join when there are at most this
-# many users (the state has exactly one row per user); beyond it the join
-# shuffles like any other.
-BROADCAST_USERS = 1_000_000
-
-
-def _state_side(state: DataFrame, n_users: int) -> DataFrame:
-    return state
-
-
 def user_links(t: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct (src, dst) links: author to reply target and to each mentioned user.
 
@@ -53,87 +43,50 @@ def _with_self_rows(users: DataFrame, edges: DataFrame, value: str, self_value)
     return edges.select("src", "dst", value).unionByName(selves)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def pagerank(
     users: DataFrame,
     links: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_steps: int = 1000,
+    tol: float = 1e-8,
 ) -> DataFrame:
     """(userid, score) solving score = (1-d)/N + d * (incoming share + dangling mass / N).
 
     With uniform teleport and uniform redistribution of dangling mass, the
     scores are the solution x of x = (1-d)/N + d * P'x (dangling users
     passing nothing on), scaled to sum to 1.  That iteration needs no
-    global sum per step; one sum at the end normalises.
+    global sum per step; one sum at the end normalises.  Steps go on until no
+    score changes by more than ``tol`` times the average score.
     """
     n = users.count()
     if n == 0:
         return users.select("userid", F.lit(0.0).alias("score"))
     out = links.groupBy("src").agg(F.count("*").alias("out"))
     weights = links.join(out, "src").select("src", "dst", (1.0 / F.col("out")).alias("w"))
-    step_edges = _with_self_rows(users, weights, "w", 0.0).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    step_edges = stored(_with_self_rows(users, weights, "w", 0.0))
     base = (1.0 - damping) / n
-    x = _checkpointed(users.select("userid", F.lit(1.0 / n).alias("x")))
-    done = 0
-    while done < max_steps:
+    x = stored(users.select("userid", F.lit(1.0 / n).alias("x")))
+    while True:
         nxt = x
         for _ in range(STEPS_PER_BLOCK):
             nxt = (
-                step_edges.join(_state_side(nxt.withColumnRenamed("userid", "src"), n), "src")
+                step_edges.join(nxt.withColumnRenamed("userid", "src"), "src")
                 .groupBy(F.col("dst").alias("userid"))
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("w"))).alias("x"))
             )
-        nxt = _checkpointed(nxt)
-        done += STEPS_PER_BLOCK
+        nxt = stored(nxt)
         delta = nxt.join(x.withColumnRenamed("x", "_old"), "userid").agg(F.max(F.abs(F.col("x") - F.col("_old")))).first()[0]
         x = nxt
-        if delta is None or delta < tol:
+        if delta is None or delta * n < tol:
             break
     total = x.select(F.sum("x")).scalar()
     return x.select("userid", (F.col("x") / total).alias("score"))
 
 
-def components(users: DataFrame, links: DataFrame, max_steps: int = 10_000) -> DataFrame:
-    """(userid, community): the smallest userid connected along undirected links.
-
-    Min-label propagation: every step a user takes the smallest label among
-    itself and its neighbours; it stops when a block of steps changes nothing.
-    """
-    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    step_edges = (
-        _with_self_rows(users, both.distinct().withColumn("_k", F.lit(1)), "_k", 1)
-        .repartition("src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    n = users.count()
-    labels = _checkpointed(users.select("userid", F.col("userid").alias("community")))
-    done = 0
-    while done < max_steps:
-        nxt = labels
-        for _ in range(STEPS_PER_BLOCK):
-            nxt = (
-                step_edges.join(_state_side(nxt.withColumnRenamed("userid", "src"), n), "src")
-                .groupBy(F.col("dst").alias("userid"))
-                .agg(F.min("community").alias("community"))
-            )
-        nxt = _checkpointed(nxt)
-        done += STEPS_PER_BLOCK
-        changed = (
-            nxt.join(labels.withColumnRenamed("community", "_old"), "userid")
-            .where(F.col("community") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
+def components(users: DataFrame, links: DataFrame) -> DataFrame:
+    """(userid, community): the smallest userid connected along undirected links."""
+    found = connected_components(links.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labelled = users.join(found.withColumnRenamed("node", "userid"), "userid", "left")
+    return labelled.select("userid", F.coalesce("component", "userid").alias("community"))
 
 
 def reachable(users: DataFrame, links: DataFrame, start: str, max_hops: int) -> DataFrame:

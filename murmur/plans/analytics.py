@@ -196,3 +196,30 @@ def polarity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(counts["sentences"], F.lit(0)).cast("long").alias("sentences"),
         F.coalesce(counts["tweets"], F.lit(0)).cast("long").alias("tweets"),
     )
+
+
+def tag_sentiment_shift(
+    spark: SparkSession,
+    data_dir: str,
+    now: _dt.datetime = _dt.datetime(2026, 3, 29, 12, 30, tzinfo=_dt.timezone.utc),
+    span: _dt.timedelta = _dt.timedelta(hours=24),
+) -> DataFrame:
+    """Per tag, how mean polarity changed from one window to the next, and whether it turned negative."""
+    use_utc(spark)
+    hour = now.replace(minute=0, second=0, microsecond=0)
+    start, middle, end = (F.lit(t) for t in (hour - 2 * span, hour - span, hour))
+    at = F.col("datetime")
+    rows = current_tags_of(read_table(spark, data_dir, "tag_store").where((at >= start) & (at < end)))
+    now_, before = (F.when(side, F.col("sentiment")) for side in (at >= middle, at < middle))
+    found = rows.groupBy("tag").agg(
+        F.count(before).alias("prev_hits"), F.count(now_).alias("cur_hits"), F.avg(before).alias("prev"), F.avg(now_).alias("cur")
+    )
+    return found.select(
+        "tag",
+        "prev_hits",
+        "cur_hits",
+        F.round("prev", 12).alias("prev_mean"),
+        F.round("cur", 12).alias("cur_mean"),
+        F.round(F.col("cur") - F.col("prev"), 12).alias("shift"),
+        F.coalesce((F.col("prev") >= 0) & (F.col("cur") < 0), F.lit(False)).alias("turned_negative"),
+    )

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators.ranking import top_k
-from murmur.operators.sketches import frequent_items
 from murmur.plans.stores import current_sentences_of, current_tags_of
 from murmur.session import use_utc
 from murmur.sources.tables import read_table
 
-# Relative standard deviation of the HyperLogLog++ distinct counts (about 1%).
-DISTINCT_RSD = 0.01
+# Distinct counts keep 2^14 registers: a standard error under 1%, and none to speak of below a few thousand.
+REGISTERS_LOG2 = 14
 # Accuracy of the quantile sketch: rank error about n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, REGISTERS_LOG2)).cast("double")
+
+
 def _g(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return current_tags_of(read_table(spark, data_dir, "tag_store"))
 
 
 def approx_tag_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tag: estimated distinct authors (HyperLogLog++) and exact rows."""
+    """Per tag: estimated distinct authors (HyperLogLog) and exact rows."""
     return _g(spark, data_dir).groupBy("tag").agg(
-        F.approx_count_distinct("userid", DISTINCT_RSD).cast("double").alias("users"),
+        _distinct("userid").alias("users"),
         F.count("*").alias("hits"),
     )
 
@@ -35,7 +38,7 @@ def approx_hourly_users(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     t = current_sentences_of(read_table(spark, data_dir, "sentence_store"))
     return t.groupBy(F.date_trunc("hour", "datetime").alias("hour")).agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("users"),
+        _distinct("user_id").alias("users"),
         F.count("*").alias("sentences"),
     )
 
@@ -56,6 +59,7 @@ def approx_top_tags(spark: SparkSession, data_dir: str, k: int = 20, eps: float
 
     Counts are within ``eps`` times the row count of the exact ones.
     """
-    summary = frequent_items(_g(spark, data_dir), "tag", eps)
-    counts = summary.select(F.col("item").alias("tag"), F.col("count").alias("hits"))
+    tracked = min(1_000_000, max(k, int(8 / eps)))
+    summary = _g(spark, data_dir).agg(F.expr(f"approx_top_k(tag, {int(k)}, {tracked})").alias("top"))
+    counts = summary.select(F.inline("top")).select(F.col("item").alias("tag"), F.col("count").alias("hits"))
     return top_k(counts, [F.col("hits").desc(), F.col("tag").asc()], k).select("rank", "tag", "hits")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.numbers import shortest_decimal
 from murmur.operators.ranking import top_k
-from murmur.operators.search import Window, predicate
+from murmur.operators.search import Window, bucket_width, predicate
 from murmur.plans.stores import current_tags_of
 from murmur.schemas import TAG_COLUMNS, TAG_KEY
 from murmur.session import checkpoint_root, scratch_path, use_utc
@@ -26,6 +26,21 @@ from murmur.sources.tables import new_version, read_table
 
 DEFAULT_NOW = _dt.datetime(2026, 3, 29, 12, 30, tzinfo=_dt.timezone.utc)
 DEFAULT_GAP = _dt.timedelta(minutes=10)
+#: The time picker's choices.
+SPANS = {
+    "5m": _dt.timedelta(minutes=5),
+    "15m": _dt.timedelta(minutes=15),
+    "1h": _dt.timedelta(hours=1),
+    "6h": _dt.timedelta(hours=6),
+    "12h": _dt.timedelta(hours=12),
+    "24h": _dt.timedelta(hours=24),
+    "7d": _dt.timedelta(days=7),
+    "30d": _dt.timedelta(days=30),
+    "90d": _dt.timedelta(days=90),
+    "1y": _dt.timedelta(days=365),
+    "5y": _dt.timedelta(days=5 * 365),
+}
+
 
 def row_order():
     """Newest first, then the rest of the key ascending."""
@@ -207,10 +222,52 @@ def panel_location_facet(
     spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, export_to: str | None = None
 ) -> DataFrame:
     """Locations panel: the 10 most frequent locations; optional JSON export (up to 10,000 rows)."""
-    facet = location_facet_of(_search(spark, data_dir, now, field, mode, values))
+    rows = _search(spark, data_dir, now, field, mode, values)
     if export_to:
-        facet.limit(10_000).coalesce(1).write.json(new_version(export_to))
-    return facet
+        location_facet_of(rows, 10_000).coalesce(1).write.json(new_version(export_to))
+    return location_facet_of(rows)
+
+
+def export_locations(
+    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, exclude: Sequence[str] = (), export_to: str | None = None
+) -> DataFrame:
+    """Every location of a search with its matching rows, written as JSON.
+
+    Rows without a known location ('none' or empty) are counted under '', which
+    always has a row.  Other locations in ``exclude`` are left out.
+    """
+    unknown = F.col("location").isin("none", "")
+    rows = _search(spark, data_dir, now, field, mode, values).select(F.when(unknown, "").otherwise(F.col("location")).alias("location"), F.lit(1).alias("n"))
+    rows = rows.unionByName(spark.range(1).select(F.lit("").alias("location"), F.lit(0).alias("n")))
+    kept = rows.where((F.col("location") == "") | ~F.col("location").isin(list(exclude))) if exclude else rows
+    facet = kept.groupBy("location").agg(F.sum("n").alias("hits"))
+    path = new_version(export_to or scratch_path(spark, "export_locations"))
+    facet.write.json(path)
+    return spark.read.schema(facet.schema).json(path)
+
+
+def histogram_all_spans(spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None) -> DataFrame:
+    """Matching rows over time for each span of the time picker, in buckets of a width that suits it; empty buckets included."""
+    use_utc(spark)
+    windows = {name: Window.around(now, back) for name, back in SPANS.items()}
+    micros = _dt.timedelta(microseconds=1)
+    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    spans = spark.createDataFrame(
+        [(name, (w.start - epoch) // micros, bucket_width(w) // micros, -((w.start - w.end) // bucket_width(w))) for name, w in windows.items()],
+        "span string, start long, width long, buckets long",
+    )
+    widest = max(windows.values(), key=lambda w: w.end - w.start)
+    inside = (F.col("datetime") >= F.lit(widest.start)) & (F.col("datetime") < F.lit(widest.end))
+    found = current_tags_of(read_table(spark, data_dir, "tag_store").where(inside)).where(predicate(field, mode, values))
+    # Rows are counted by second first, so few are repeated for the spans.
+    seconds = found.groupBy(F.unix_seconds("datetime").alias("second")).agg(F.count("*").alias("n"))
+    at = F.col("second") * 1_000_000
+    bucket = F.floor((at - F.col("start")) / F.col("width"))
+    counts = seconds.join(F.broadcast(spans), at >= F.col("start")).groupBy("span", bucket.alias("i")).agg(F.sum("n").alias("hits"))
+    every = spans.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("buckets") - 1)).alias("i"))
+    return every.join(counts, ["span", "i"], "left").select(
+        "span", F.timestamp_micros(F.col("start") + F.col("i") * F.col("width")).alias("bucket_start"), F.coalesce("hits", F.lit(0)).cast("long").alias("hits")
+    )
 
 
 def panel_sentiment_points(spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None) -> DataFrame:

@@ -27,10 +27,14 @@ TAG_VIEW = "tag_sentiment"
 def _time_filter(df: DataFrame, start, end) -> DataFrame:
     # datetime is part of both keys, so this filter runs before the
     # deduplication and reaches the Parquet scan (row-group skipping).
+    # Tables partitioned by date are read only for the days in question.
+    dated = "date" in df.columns
     if start is not None:
         df = df.where(F.col("datetime") >= F.lit(start))
+        df = df.where(F.col("date") >= F.to_date(F.lit(start))) if dated else df
     if end is not None:
         df = df.where(F.col("datetime") <= F.lit(end))
+        df = df.where(F.col("date") <= F.to_date(F.lit(end))) if dated else df
     return df
 
 
@@ -60,6 +64,7 @@ def current_sentences(
     df = current_sentences_of(read_table(spark, data_dir, "sentence_store"), start, end)
     df.createOrReplaceTempView(view)
     df.createOrReplaceTempView("current_sentences")
+    df.createOrReplaceTempView("sentence_store")
     return df
 
 
@@ -76,6 +81,7 @@ def current_tags(
     df = current_tags_of(read_table(spark, data_dir, "tag_store"), start, end)
     df.createOrReplaceTempView(view)
     df.createOrReplaceTempView("current_tags")
+    df.createOrReplaceTempView("tag_store")
     return df
 
 

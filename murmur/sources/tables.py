@@ -46,18 +46,20 @@ def read_statuses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.schema(STATUS).format(fmt).load(path)
 
 
-def _stream_reader(spark: SparkSession, schema: StructType, data_dir: str, name: str, max_files: int | None):
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+def _stream(spark: SparkSession, schema: StructType, data_dir: str, name: str, max_files: int | None) -> DataFrame:
+    """The table as a file stream, whether it is one file or a folder that files are added to."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader
+    # Only a pattern may match a single file; this one matches nothing but the table.
+    return reader.parquet(f"{table_path(data_dir, name)[:-1]}[t]")
 
 
 def read_statuses_stream(
     spark: SparkSession, data_dir: str, name: str = "statuses", max_files: int | None = None
 ) -> DataFrame:
     """Landed post objects as a file stream (new files are picked up as they land)."""
-    return _stream_reader(spark, STATUS, data_dir, name, max_files).parquet(data_dir)
+    return _stream(spark, STATUS, data_dir, name, max_files)
 
 
 def read_lines_stream(
@@ -68,7 +70,7 @@ def read_lines_stream(
     max_files: int | None = None,
 ) -> DataFrame:
     """Any landed table of ``data_dir`` as a file stream with a declared schema."""
-    return _stream_reader(spark, schema, data_dir, name, max_files).parquet(data_dir)
+    return _stream(spark, schema, data_dir, name, max_files)
 
 
 def preview(df: DataFrame, n: int = 20) -> None:
@@ -112,7 +114,8 @@ def write_partitioned(
         df = df.hint("rebalance", *cols)
     if sort_by:
         # Clustered files: Parquet min/max statistics then skip row groups on key lookups.
-        df = df.sortWithinPartitions(*sort_by)
+        # The partition columns come first, or the writer would sort by them and lose this order.
+        df = df.sortWithinPartitions(*(cols or []), *sort_by)
     writer = df.write.mode(mode)
     if cols:
         writer = writer.partitionBy(*cols)

@@ -20,7 +20,7 @@ from murmur.operators.posts import first_delivery
 from murmur.operators.tags import tag_rows
 from murmur.plans.feed import sentence_candidates
 from murmur.plans.posts import sentence_rows_of
-from murmur.schemas import FEED_LINE, SENTENCE_COLUMNS, SENTENCE_KEY, STATUS, TAG_COLUMNS
+from murmur.schemas import FEED_LINE, SENTENCE_COLUMNS, SENTENCE_KEY, SENTENCE_STORE, STATUS, TAG_COLUMNS
 from murmur.session import scratch_path, use_utc
 from murmur.sources.tables import read_lines_stream, read_table
 from murmur.streaming.runner import exists, read_batches, run, write_batch
@@ -40,7 +40,8 @@ class TableSet:
     def write(self, sentences: DataFrame, batch_id: int, version: list[str]) -> None:
         """Sentence rows (with their version columns) first, then their tags."""
         dated = sentences.withColumn("date", F.to_date("datetime"))
-        written = sentences.sparkSession.read.parquet(write_batch(dated, self.sentences, batch_id, ["date"]))
+        path = write_batch(dated, self.sentences, batch_id, ["date"])
+        written = sentences.sparkSession.read.schema(dated.schema).parquet(path)
         tags = tag_rows(written)
         if not tags.isEmpty():
             write_batch(tags.withColumn("date", F.to_date("datetime")), self.tags, batch_id, ["date"])
@@ -50,9 +51,11 @@ class TableSet:
         return latest_by_key(rows, SENTENCE_KEY, [*version, "batch"])
 
     def current(self, spark: SparkSession, version: list[str]) -> tuple[DataFrame, DataFrame]:
+        tags = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _TAG_TYPES))
+        if not exists(spark, self.sentences):
+            return spark.createDataFrame([], SENTENCE_STORE).select(*SENTENCE_COLUMNS), tags
         sentences = self.current_sentences(spark, version)
         if not exists(spark, self.tags):
-            tags = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _TAG_TYPES))
             return sentences.select(*SENTENCE_COLUMNS), tags
         winners = sentences.select(*[F.col(s).alias(t) for s, t in SENTENCE_TAG_LINK.items()], "batch")
         tags = read_batches(spark, self.tags).join(winners, [*SENTENCE_TAG_LINK.values(), "batch"], "left_semi")

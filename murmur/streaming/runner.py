@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,11 +70,14 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether rows have been written under ``path``; any other fault is raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def latest_result_per_window(results: DataFrame, window_col: str = "window_start") -> DataFrame:

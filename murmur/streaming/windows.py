@@ -4,8 +4,7 @@ Each micro-batch lands its (prepared) rows, then recomputes only the
 windows it touched, from every landed row of those windows, and writes the
 new rows of those windows tagged with its batch id.  The current result is
 the last recomputation of every window.  The landed table is partitioned
-by date, and the recomputation joins on it, so only the touched days are
-scanned.
+by date, and the recomputation reads only the touched days.
 """
 
 from __future__ import annotations
@@ -45,15 +44,16 @@ class WindowedRollup:
         return f"{self.root}/results"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         rows = self.prepare(batch).withColumn("date", F.to_date("window_start"))
         landed_now = write_batch(rows, self.landed, batch_id, ["date"])
-        touched = spark.read.parquet(landed_now).select("date", "window_start").distinct()
-        landed = read_batches(spark, self.landed).drop("batch")
-        # The touched windows are few; joining on the date partition column lets
-        # the scan skip untouched days.
+        touched = spark.read.schema(rows.schema).parquet(landed_now).select("date", "window_start").distinct()
+        # A batch touches few days; as values they let the scan skip all others.
+        days = [r["date"] for r in touched.select("date").distinct().collect()]
+        if not days:
+            write_batch(self.recompute(rows.drop("date").limit(0)), self.results, batch_id)
+            return
+        landed = read_batches(spark, self.landed).drop("batch").where(F.col("date").isin(days))
         in_windows = landed.join(F.broadcast(touched), ["date", "window_start"], "left_semi").drop("date")
         write_batch(self.recompute(in_windows), self.results, batch_id)
 
