@@ -7,9 +7,8 @@ facet queries over the keyword table, build a user/post/sentence/keyword
 graph and rank over it.  :mod:`murmur.streaming` runs the ingest and the
 live panels as Structured Streaming jobs.
 
-Every job is a plain ``DataFrame -> DataFrame`` composition of built-in
-Spark SQL expressions; the few places that need per-partition Python
-(small sketches) use Arrow batches.
+Every such job is a plain ``DataFrame -> DataFrame`` composition of built-in
+Spark SQL expressions.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
