@@ -28,7 +28,11 @@ from murmur.session import stored
 LENGTH = 100
 ANCHOR = 20
 _BEFORE = LENGTH - ANCHOR  # an anchor starts at most so many bytes behind its string's start
-SHARD_REGIONS = 20_000
+_STEP = 20
+#: Surroundings of anchors are dealt into buckets of about so many, small enough for a processor's cache.
+BUCKET_REGIONS = 3_000
+#: A bucket with more, because of a crowded anchor, is spread over several shards.
+SHARD_REGIONS = 40_000
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -148,58 +152,68 @@ def _found(doc: np.ndarray, first: np.ndarray, last: np.ndarray, parts: list[tup
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def _with_partner(table: pa.Table) -> pa.Table:
-    """The regions that can hold an equal string.
+def _parts_with_partner(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all regions, the regions that can hold an equal string, and first byte and end of the part that can.
 
-    Two strings with the same anchor also agree in the forty bytes before it or
-    in the forty behind it, as they have eighty bytes besides the anchor.
+    Two equal strings have the same anchor, and agree in eighty bytes before and
+    behind it taken together.  A region reaches on either side only as far as
+    another one with the same anchor agrees with it, give or take a step.
     """
     regions = table["bytes"].combine_chunks()
     data = np.frombuffer(regions.buffers()[2], np.uint8)
     bounds = np.frombuffer(regions.buffers()[1], np.int32)[regions.offset : regions.offset + len(regions) + 1].astype(np.int64)
-    at = bounds[:-1] + table["offset"].to_numpy()
+    start, end = bounds[:-1].copy(), bounds[1:].copy()
+    if table["shards"][0].as_py() > 1:  # the partner may be in another shard
+        return data, np.arange(len(start)), start, end
+    at = start + table["offset"].to_numpy()
     anchor = table["anchor"].to_numpy().view(np.uint64)
-    half = _BEFORE // 2
-    keep = np.zeros(len(at), bool)
-    for start, end in ((at - half, at), (at + ANCHOR, at + ANCHOR + half)):
-        inside = np.flatnonzero((start >= bounds[:-1]) & (end <= bounds[1:]))
-        keep[inside] |= repeated(keyed(hash_ranges(data, start[inside], end[inside]), anchor[inside]))
-    return table.filter(pa.array(keep))
+    before, behind = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+    for length in range(_STEP, _BEFORE + 1, _STEP):
+        for reach, first in ((before, at - length), (behind, at + ANCHOR)):
+            inside = np.flatnonzero((first >= start) & (first + length <= end))
+            agree = repeated(keyed(hash_ranges(data, first[inside], first[inside] + length), anchor[inside]))
+            reach[inside[agree]] = length
+    start = np.maximum(start, at - before - _STEP + 1)
+    end = np.minimum(end, at + ANCHOR + behind + _STEP - 1)
+    kept = np.flatnonzero(end - start >= LENGTH)
+    return data, kept, start[kept], end[kept]
 
 
 def _search_shard(table: pa.Table) -> pa.Table:
     """Strings of one shard that start earlier in the same shard."""
-    if table["shards"][0].as_py() == 1:
-        table = _with_partner(table)
-        if not table.num_rows:
-            return _found(*(np.zeros(0, np.int64) for _ in range(3)))
-    regions = table["bytes"].combine_chunks()
-    text = np.frombuffer(b"".join(regions.to_pylist()), np.uint8)
-    size = np.array([len(r.as_buffer()) for r in regions])
+    data, kept, first, end = _parts_with_partner(table)
+    if not len(kept):
+        return _found(*(np.zeros(0, np.int64) for _ in range(3)))
+    size = end - first
     region = np.repeat(np.arange(len(size)), size)
-    offset = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
+    offset = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    text = data[first[region] + offset]
     order = suffix_array(text)
     equal = common_prefixes(text, order) >= LENGTH
     whole = offset[order] + LENGTH <= size[region[order]]
     string = np.cumsum(~equal)[whole]
     place = order[whole]
-    doc = table["id"].to_numpy()[region[place]]
-    start = table["start"].to_numpy()[region[place]] + offset[place]
-    by_age = np.lexsort((start, doc, string))
-    string, doc, start, place = string[by_age], doc[by_age], start[by_age], place[by_age]
-    new = np.concatenate((np.ones(min(len(string), 1), bool), string[1:] != string[:-1]))
-    lead = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-    later = (doc != doc[lead]) | (start != start[lead])
+
+    # Ids and starts as one number each, so that the earliest string is the smallest.
+    ids, doc = np.unique(table["id"].to_numpy()[kept], return_inverse=True)
+    regions = table["bytes"].combine_chunks()
+    begins = np.frombuffer(regions.buffers()[1], np.int32)[regions.offset : regions.offset + len(regions)]
+    start = table["start"].to_numpy()[kept] + first - begins[kept]
+    width = int((start + size).max())
+    age = (doc * width + start)[region[place]] + offset[place]
+    new = np.flatnonzero(np.concatenate(([True], string[1:] != string[:-1])))
+    earliest = np.minimum.reduceat(age, new)
+    later = age[age > np.repeat(earliest, np.diff(np.append(new, len(age))))]
     parts = []
     shards = table["shards"][0].as_py()
     if shards > 1:
         keys = hash_ranges(text, place[new], place[new] + LENGTH).view(np.int64)
         by_key = np.argsort(keys)
-        keys, docs, starts = keys[by_key], doc[new][by_key], start[new][by_key]
+        keys, docs, starts = keys[by_key], ids[earliest[by_key] // width], earliest[by_key] % width
         cuts = np.searchsorted(keys, [-(2**63) + k * (2**64 // shards) for k in range(shards)])
         for k, (lo, hi) in enumerate(zip(cuts, np.append(cuts[1:], len(keys)), strict=True)):
             parts.append((table["bucket"][0].as_py(), k, keys[lo:hi].tolist(), docs[lo:hi].tolist(), starts[lo:hi].tolist()))
-    return _found(*_runs(doc[later], start[later]), parts)
+    return _found(*_runs(ids[later // width], later % width), parts)
 
 
 def _merge_shards(table: pa.Table) -> pa.Table:
@@ -269,9 +283,9 @@ def repeated_runs(rows: DataFrame) -> DataFrame:
     whole = judged.where("repeated").select("id", (F.col("at") - _BEFORE).cast("long").alias("first"), F.col("at").cast("long").alias("last"))
 
     edges = judged.where("not repeated")
-    buckets = max(1, edges.count() // SHARD_REGIONS)
+    buckets = max(1, edges.count() // BUCKET_REGIONS)
     regions = stored(_edge_regions(rows, edges).withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets))))
-    shards = regions.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * SHARD_REGIONS)).alias("shards"))
+    shards = regions.groupBy("bucket").agg(F.ceil(F.count("*") / SHARD_REGIONS).alias("shards"))
     dealt = regions.join(F.broadcast(shards) if buckets < 100_000 else shards, "bucket")
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("id", "start"), F.col("shards")))
     found = stored(dealt.groupBy("bucket", "shard").applyInArrow(_search_shard, _FOUND))
