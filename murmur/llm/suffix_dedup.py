@@ -152,8 +152,8 @@ def _found(doc: np.ndarray, first: np.ndarray, last: np.ndarray, parts: list[tup
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def _parts_with_partner(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all regions, the regions that can hold an equal string, and first byte and end of the part that can.
+def _parts_with_partner(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Bytes of all regions, and those that can hold an equal string: which, first byte and end of the part that can, its start in the text.
 
     Two equal strings have the same anchor, and agree in eighty bytes before and
     behind it taken together.  A region reaches on either side only as far as
@@ -164,7 +164,7 @@ def _parts_with_partner(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.nda
     bounds = np.frombuffer(regions.buffers()[1], np.int32)[regions.offset : regions.offset + len(regions) + 1].astype(np.int64)
     start, end = bounds[:-1].copy(), bounds[1:].copy()
     if table["shards"][0].as_py() > 1:  # the partner may be in another shard
-        return data, np.arange(len(start)), start, end
+        return data, np.arange(len(start)), start, end, table["start"].to_numpy()
     at = start + table["offset"].to_numpy()
     anchor = table["anchor"].to_numpy().view(np.uint64)
     before, behind = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
@@ -176,12 +176,12 @@ def _parts_with_partner(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.nda
     start = np.maximum(start, at - before - _STEP + 1)
     end = np.minimum(end, at + ANCHOR + behind + _STEP - 1)
     kept = np.flatnonzero(end - start >= LENGTH)
-    return data, kept, start[kept], end[kept]
+    return data, kept, start[kept], end[kept], (table["start"].to_numpy() + start - bounds[:-1])[kept]
 
 
 def _search_shard(table: pa.Table) -> pa.Table:
     """Strings of one shard that start earlier in the same shard."""
-    data, kept, first, end = _parts_with_partner(table)
+    data, kept, first, end, start = _parts_with_partner(table)
     if not len(kept):
         return _found(*(np.zeros(0, np.int64) for _ in range(3)))
     size = end - first
@@ -196,9 +196,6 @@ def _search_shard(table: pa.Table) -> pa.Table:
 
     # Ids and starts as one number each, so that the earliest string is the smallest.
     ids, doc = np.unique(table["id"].to_numpy()[kept], return_inverse=True)
-    regions = table["bytes"].combine_chunks()
-    begins = np.frombuffer(regions.buffers()[1], np.int32)[regions.offset : regions.offset + len(regions)]
-    start = table["start"].to_numpy()[kept] + first - begins[kept]
     width = int((start + size).max())
     age = (doc * width + start)[region[place]] + offset[place]
     new = np.flatnonzero(np.concatenate(([True], string[1:] != string[:-1])))
