@@ -230,21 +230,42 @@ def _merge_shards(table: pa.Table) -> pa.Table:
     return _found(*_runs(np.concatenate(docs), np.concatenate(starts)))
 
 
+def _later_copies(anchors: np.ndarray, around: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which anchors have the same surroundings as an earlier one among these."""
+    later = np.zeros(len(anchors), bool)
+    some = np.flatnonzero(repeated(keyed(around, anchors)))
+    some = some[np.lexsort((at[some], ids[some], around[some], anchors[some]))]
+    later[some[1:]] = (anchors[some[1:]] == anchors[some[:-1]]) & (around[some[1:]] == around[some[:-1]])
+    return later
+
+
 def _anchor_rows(rows: DataFrame) -> DataFrame:
-    """(anchor, around, id, at) of every anchor; `around` is a hash of its surroundings."""
+    """(anchor, around, id, at, settled) of every anchor; `around` is a hash of its surroundings.
+
+    An anchor is settled if the same batch of texts already holds an earlier
+    copy of it.  Settled ones get a value of their own as `anchor`, so that a
+    passage that occurs everywhere doesn't bring all its copies to one task.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
+            found = []
             for lo, hi, data, bounds in text_slices(batch.column(1)):
                 at, anchors = find_anchors(data, bounds)
                 text = np.searchsorted(bounds, at, side="right") - 1
                 first = np.maximum(at - _BEFORE, bounds[text])
                 around = hash_ranges(data, first, np.minimum(at + LENGTH, bounds[text + 1])) + (at - first).astype(np.uint64)
-                columns = [anchors.view(np.int64), around.view(np.int64), ids[lo:hi][text], (at - bounds[text]).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "around", "id", "at"])
+                found.append((anchors, around, ids[lo:hi][text], (at - bounds[text]).astype(np.int32)))
+            if not found:
+                continue
+            anchors, around, docs, at = map(np.concatenate, zip(*found, strict=True))
+            settled = _later_copies(anchors, around, docs, at)
+            anchors = np.where(settled, keyed(at.astype(np.uint64), docs), anchors)
+            columns = [anchors.view(np.int64), around.view(np.int64), docs, at, settled]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "around", "id", "at", "settled"])
 
-    return rows.mapInArrow(work, "anchor long, around long, id long, at int")
+    return rows.mapInArrow(work, "anchor long, around long, id long, at int, settled boolean")
 
 
 def _edge_regions(rows: DataFrame, edges: DataFrame) -> DataFrame:
@@ -269,14 +290,14 @@ def _edge_regions(rows: DataFrame, edges: DataFrame) -> DataFrame:
 def repeated_runs(rows: DataFrame) -> DataFrame:
     """(id, first, last): first and last start of runs of repeated strings in the texts of `rows` (id, text)."""
     anchors = _anchor_rows(rows)
-    same = "partition by anchor"
+    same = "partition by anchor, settled"
     judged = anchors.select(
         "*",
         F.expr(f"row_number() over ({same}, around order by id, at)").alias("place"),
         F.expr(f"min(around) over ({same})").alias("low"),
         F.expr(f"max(around) over ({same})").alias("high"),
-    ).where("place > 1 or low != high")
-    judged = stored(judged.select("anchor", "id", "at", (F.col("place") > 1).alias("repeated")))
+    ).where("settled or place > 1 or low != high")
+    judged = stored(judged.select("anchor", "id", "at", F.expr("settled or place > 1").alias("repeated")))
     whole = judged.where("repeated").select("id", (F.col("at") - _BEFORE).cast("long").alias("first"), F.col("at").cast("long").alias("last"))
 
     edges = judged.where("not repeated")
