@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from murmur.operators.feed import encode_record, entries, parse_lines, quarantined
 from murmur.operators.keys import latest_by_key
+from murmur.operators.sentences import score
 from murmur.operators.tags import tag_rows
 from murmur.plans.stores import current_sentences
 from murmur.schemas import SENTENCE_COLUMNS, SENTENCE_KEY, TAG_COLUMNS
@@ -71,6 +72,20 @@ def feed_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_rows(feed_sentences(spark, data_dir)).select(*TAG_COLUMNS)
 
 
+def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the local word lexicon agrees with the scores that come with the feed.
+
+    Sentences are counted by the sign of both scores, with the mean absolute
+    difference, to judge whether both kinds of score may share one table.
+    """
+    sentences = feed_sentences(spark, data_dir).select(*SENTENCE_KEY, "sentence", F.col("sentiment").alias("feed"))
+    scored = score(sentences, read_table(spark, data_dir, "lexicon"), read_table(spark, data_dir, "modifiers"), SENTENCE_KEY)
+    sign = lambda column: F.signum(column).cast("int")
+    return scored.groupBy(sign("feed").alias("feed_sign"), sign("sentiment").alias("local_sign")).agg(
+        F.count("*").alias("sentences"), F.avg(F.abs(F.col("feed") - F.col("sentiment"))).alias("mean_abs_diff")
+    )
+
+
 def export_records_of(cur: DataFrame) -> DataFrame:
     """One feed record per (post, arrival time) of a current sentence table."""
     grouped = cur.groupBy("tweet_id", "datetime").agg(

@@ -99,13 +99,22 @@ def tweet_counts_of(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def user_tweet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweets of every user vertex, zero included."""
-    return tweet_counts_of(*load_graph(spark, data_dir))
+    return tweet_counts_of(*graph_of(*_stores(spark, data_dir)))
 
 
 def most_active_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` users by tweets, counting users with none; ties by userid."""
-    counts = tweet_counts_of(*load_graph(spark, data_dir))
-    return top_k(counts, [F.col("tweets").desc(), F.col("userid").asc()], k)
+    return active_users_of(*graph_of(*_stores(spark, data_dir)), k)
+
+
+def active_users_of(vertices: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(tweet_counts_of(vertices, edges), [F.col("tweets").desc(), F.col("userid").asc()], k)
+
+
+def _graph_around(spark: SparkSession, data_dir: str, tweets: DataFrame, tags: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The part of the graph that hangs on the posts `tweets` (tweet_id) and their rows in `tags`."""
+    sentences = read_table(spark, data_dir, "sentence_store").join(tweets, "tweet_id", "left_semi")
+    return graph_of(current_sentences_of(sentences), current_tags_of(tags))
 
 
 def tags_for_user_of(vertices: DataFrame, edges: DataFrame, user: str) -> DataFrame:
@@ -120,9 +129,18 @@ def tags_for_user_of(vertices: DataFrame, edges: DataFrame, user: str) -> DataFr
 
 
 def top_tags_for_user(spark: SparkSession, data_dir: str, user: str = DEFAULT_USER, k: int = 10) -> DataFrame:
-    """The ``k`` tags a user uses most along user-tweet-sentence-tag paths."""
-    counts = tags_for_user_of(*load_graph(spark, data_dir), user)
-    return top_k(counts, [F.col("n").desc(), F.col("tagword").asc()], k)
+    """The ``k`` tags a user uses most along user-tweet-sentence-tag paths.
+
+    Only the user's own posts are read into a graph: the user filter reaches the scan.
+    """
+    use_utc(spark)
+    own = read_table(spark, data_dir, "sentence_store").where(F.col("user_id") == user).select("tweet_id").distinct()
+    tags = read_table(spark, data_dir, "tag_store").join(own.withColumnRenamed("tweet_id", "tweetid"), "tweetid", "left_semi")
+    return user_tags_of(*_graph_around(spark, data_dir, own, tags), user, k)
+
+
+def user_tags_of(vertices: DataFrame, edges: DataFrame, user: str = DEFAULT_USER, k: int = 10) -> DataFrame:
+    return top_k(tags_for_user_of(vertices, edges, user), [F.col("n").desc(), F.col("tagword").asc()], k)
 
 
 def users_for_tag_of(vertices: DataFrame, edges: DataFrame, tag: DataFrame) -> DataFrame:
@@ -139,12 +157,23 @@ def users_for_tag_of(vertices: DataFrame, edges: DataFrame, tag: DataFrame) -> D
 
 
 def top_users_for_tag(spark: SparkSession, data_dir: str, tag: str | None = None, k: int = 10) -> DataFrame:
-    """The ``k`` users whose sentences use a tag most (default: the busiest tag)."""
-    vertices, edges = load_graph(spark, data_dir)
-    g = current_tags_of(read_table(spark, data_dir, "tag_store"))
-    chosen = busiest_tag(g) if tag is None else spark.createDataFrame([(tag,)], "tag string")
-    counts = users_for_tag_of(vertices, edges, chosen)
-    return top_k(counts, [F.col("n").desc(), F.col("userid").asc()], k)
+    """The ``k`` users whose sentences use a tag most (default: the busiest tag).
+
+    Only posts with that tag are read into a graph.
+    """
+    use_utc(spark)
+    store = read_table(spark, data_dir, "tag_store")
+    if tag is None:
+        busiest = busiest_tag(current_tags_of(store)).first()
+        tag = busiest and busiest["tag"]
+    rows = store.where(F.col("tag") == F.lit(tag))
+    tweets = rows.select(F.col("tweetid").alias("tweet_id")).distinct()
+    return tag_users_of(*_graph_around(spark, data_dir, tweets, rows), spark.createDataFrame([(tag,)], "tag string"), k)
+
+
+def tag_users_of(vertices: DataFrame, edges: DataFrame, tag: DataFrame, k: int = 10) -> DataFrame:
+    """``tag`` is a one-row frame."""
+    return top_k(users_for_tag_of(vertices, edges, tag), [F.col("n").desc(), F.col("userid").asc()], k)
 
 
 def tweet_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +199,7 @@ def find_vertices_of(vertices: DataFrame, label: str = "tag", value: str | None
 
 def find_vertices(spark: SparkSession, data_dir: str, label: str = "tag", value: str | None = None) -> DataFrame:
     """Vertices of a label, optionally the one whose key equals ``value``."""
-    vertices, _ = load_graph(spark, data_dir)
+    vertices, _ = graph_of(*_stores(spark, data_dir))
     return find_vertices_of(vertices, label, value)
 
 
