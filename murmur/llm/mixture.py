@@ -2,9 +2,10 @@
 
 The tokens of each combination of source, language and topic are raked: scaled
 in turn so that each margin meets its targets, until all hold at once
-(iterative proportional fitting).  A combination's scale, divided by the
-largest one, is the probability with which each of its documents is taken, so
-the sample meets all targets in expectation and is as large as that allows.
+(iterative proportional fitting).  A combination's scale is the number of times
+that each of its documents is taken on average: some are taken several times,
+others with a probability below 1.  So the sample meets all targets and has as
+many tokens as the documents, both in expectation, however rare a combination is.
 """
 
 from __future__ import annotations
@@ -60,13 +61,17 @@ def mix_sources(
     tokens_col: str = "tokens",
     seed: int = 0,
 ) -> DataFrame:
-    """Id, `tokens`, `weight` (1 on average over tokens), `probability` and `sampled` for every row of `docs`.
+    """Id, `tokens`, `weight` (1 on average over tokens) and `copies` for every row of `docs`.
+
+    `copies` says how often the sample has the document: the whole part of its
+    weight, and once more with the rest as probability.
 
     `targets` has a table (margin, target) for each margin, else rare values are
     lifted moderately.  Nulls in a margin count as the value "none".  Documents
-    without tokens (0 or null) are taken like others of their combination, with
-    probability 0 if the whole combination has no tokens.  The draw is a hash of id and seed: rows with the same id
-    and combination are taken or left together, and every run takes the same ones.
+    without tokens (0 or null) are taken like others of their combination, and
+    never if the whole combination has no tokens.  The draw is a hash of id and
+    seed: rows with the same id and combination are taken equally often, and
+    every run takes the same ones.
     """
     named = [F.coalesce(F.col(m).cast("string"), F.lit(NONE)).alias(f"m{k}") for k, m in enumerate(margins)]
     columns = [f"m{k}" for k in range(len(margins))]
@@ -80,12 +85,8 @@ def mix_sources(
         )
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     weights = rake(cells, wanted).withColumn("weight", F.col("share") * total / F.col("tokens")).drop("tokens", "share")
-    largest = weights.agg(F.max("weight")).first()[0] or 1.0
     draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    weight = F.coalesce("weight", F.lit(0.0))
-    return (
-        rows.join(weights, columns, "left")
-        .select(F.col("id").alias(id_col), "tokens", weight.alias("weight"), (weight / largest).alias("probability"), draw.alias("draw"))
-        .withColumn("sampled", F.col("draw") < F.col("probability"))
-        .drop("draw")
-    )
+    found = rows.join(weights, columns, "left").select(F.col("id"), "tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"), draw.alias("draw"))
+    whole = F.floor("weight")
+    copies = whole + (F.col("draw") < F.col("weight") - whole).cast("long")
+    return found.select(F.col("id").alias(id_col), "tokens", "weight", copies.alias("copies"))

@@ -106,8 +106,17 @@ def test_mixture_meets_its_targets(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokens long")
     goal = spark.createDataFrame([("en", 0.5), ("fr", 0.5)], "lang string, target double")
     found = mix_sources(docs, ["source", "lang"], {"lang": goal}).join(docs.select("doc_id", "lang"), "doc_id")
-    expected = dict(found.groupBy("lang").agg(F.sum(F.col("tokens") * F.col("probability"))).collect())
+    expected = dict(found.groupBy("lang").agg(F.sum(F.col("tokens") * F.col("weight"))).collect())
     assert expected["en"] == pytest.approx(expected["fr"], rel=0.01)
-    taken = dict(found.where("sampled").groupBy("lang").agg(F.sum("tokens")).collect())
+    taken = dict(found.groupBy("lang").agg(F.sum(F.col("tokens") * F.col("copies"))).collect())
     assert taken["en"] == pytest.approx(taken["fr"], rel=0.15)
     assert mix_sources(docs.limit(0), ["source", "lang"]).count() == 0
+
+
+def test_a_rare_source_does_not_shrink_the_sample(spark):
+    rows = [(i, f"s{i % 4}", 50) for i in range(4000)] + [(4000, "rare", 50)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, tokens long"), ["source"])
+    taken = {r.doc_id: r.copies for r in found.collect()}
+    assert sum(taken.values()) == pytest.approx(len(rows), rel=0.05)
+    assert sum(n > 0 for n in taken.values()) > 0.9 * len(rows)
+    assert taken[4000] > 1
