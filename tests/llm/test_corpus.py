@@ -120,3 +120,25 @@ def test_a_rare_source_does_not_shrink_the_sample(spark):
     assert sum(taken.values()) == pytest.approx(len(rows), rel=0.05)
     assert sum(n > 0 for n in taken.values()) > 0.9 * len(rows)
     assert taken[4000] > 1
+
+
+def test_sources_of_one_language_each_can_be_mixed(spark):
+    rows = [(1, "A", "en", 10), (2, "B", "fr", 10), (3, "B", "de", 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokens long")
+    found = mix_sources(docs, ["source", "lang"]).collect()
+    assert [r.weight for r in found] == pytest.approx([1, 1, 1], abs=0.01)
+    assert max(found[0].deviation) < 0.001
+
+
+def test_contradictory_targets_give_the_closest_fit(spark):
+    rows = [(1, "A", "en", 10), (2, "B", "fr", 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokens long")
+    targets = {
+        "source": spark.createDataFrame([("A", 0.5), ("B", 0.5)], "source string, target double"),
+        "lang": spark.createDataFrame([("en", 0.8), ("fr", 0.2)], "lang string, target double"),
+    }
+    found = {r.doc_id: r for r in mix_sources(docs, ["source", "lang"], targets).collect()}
+    # Each share is the geometric mean of its two targets, scaled to sum to 1.
+    assert found[1].weight * 10 / 40 == pytest.approx(2 / 3, abs=0.01)
+    assert found[1].deviation.source == pytest.approx(1 / 6, abs=0.01)
+    assert found[1].deviation.lang == pytest.approx(2 / 15, abs=0.01)
