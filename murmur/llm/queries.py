@@ -15,6 +15,7 @@ from murmur.llm.language import id_remainder, identify_languages, learn_language
 from murmur.llm.mixture import mix_sources, word_count
 from murmur.llm.pieces import encode_documents
 from murmur.llm.suffix_dedup import remove_repeats
+from murmur.llm.topics import assign_topics, learn_topics
 from murmur.llm.toxicity import learn_toxicity, score_toxicity
 from murmur.llm.warc import RECORD_ID, read_archives, write_archives
 from murmur.session import scratch_path
@@ -35,13 +36,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weigh and sample documents so that rare sources, languages and topics count for more."""
-    return mix_sources(tokens_and_topics(read_table(spark, sf_dir, "documents"), sf_dir), ["source", "lang", "topic"])
+    return mix_sources(tokens_and_topics(read_table(spark, sf_dir, "documents")), ["source", "lang", "topic"])
 
 
-def tokens_and_topics(docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Id, source, language, number of words (`tokens`) and the cluster of the embedding (`topic`, null without one) of every document."""
-    clusters = read_table(docs.sparkSession, sf_dir, "embeddings").groupBy(F.col("vec_id").alias("doc_id")).agg(F.min("label").alias("topic"))
-    return docs.select("doc_id", "source", "lang", word_count(F.col("text")).alias("tokens")).join(clusters, "doc_id", "left")
+def tokens_and_topics(docs: DataFrame) -> DataFrame:
+    """Id, source, language, number of words (`tokens`) and `topic` (null without words) of every document."""
+    row = F.struct("doc_id", "source", "lang", word_count(F.col("text")).alias("tokens"))
+    return assign_topics(docs.select("text", row.alias("row")), learn_topics(docs), id_col="row").select("row.*", "topic")
 
 
 def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from murmur.llm import jaccard_join, suffix_dedup
 from murmur.llm.mixture import mix_sources
+from murmur.llm.queries import tokens_and_topics
 from murmur.llm.warc import read_archives, write_archives
 from murmur.session import scratch_path
 
@@ -142,3 +143,13 @@ def test_contradictory_targets_give_the_closest_fit(spark):
     assert found[1].weight * 10 / 40 == pytest.approx(2 / 3, abs=0.01)
     assert found[1].deviation.source == pytest.approx(1 / 6, abs=0.01)
     assert found[1].deviation.lang == pytest.approx(2 / 15, abs=0.01)
+
+
+def test_every_document_has_a_topic_of_its_own_text(spark):
+    rnd = random.Random(3)
+    words = [["river", "boat", "fish", "net", "tide", "harbour"], ["oven", "flour", "salt", "dough", "yeast", "crust"]]
+    rows = [(i * 1000, " ".join(rnd.choices(words[i % 2], k=30)), "s", "en") for i in range(200)] + [(1, None, "s", "en"), (2, " ", "s", "en")]
+    found = {r.doc_id: r for r in tokens_and_topics(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")).collect()}
+    topics = [{found[i * 1000].topic for i in range(k, 200, 2)} for k in (0, 1)]
+    assert None not in topics[0] | topics[1] and not topics[0] & topics[1]
+    assert found[0].tokens == 30 and found[1].topic is None and found[2].topic is None
