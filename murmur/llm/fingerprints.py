@@ -10,12 +10,13 @@ few words stay comparable.  Of each bin only the low-order bits are stored;
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.flat import mix, shingles, text_slices, words_of
@@ -23,7 +24,8 @@ from murmur.llm.flat import mix, shingles, text_slices, words_of
 SHINGLE_WORDS = 5
 BINS = 512
 BITS = 4
-MOST_RUNS = 5000
+#: More runs than tasks of a large cluster; beyond it runs get longer.
+MOST_RUNS = 100_000
 #: Stored for a text without words; equal to itself and unlike all others.
 NO_WORDS = ""
 
@@ -58,9 +60,8 @@ def densify(smallest: np.ndarray) -> np.ndarray:
         filled[open_row[hit], open_bin[hit]] = found[hit]
         open_row, open_bin = open_row[~hit], open_bin[~hit]
     # Rows with few hashes would need many attempts; look up which of their bins comes first.
-    cuts = np.searchsorted(open_row, np.unique(open_row))
-    for lo, hi in zip(cuts, np.append(cuts[1:], len(open_row)), strict=True):
-        row, at = open_row[lo], open_bin[lo:hi]
+    for row in np.unique(open_row):
+        at = open_bin[slice(*np.searchsorted(open_row, (row, row + 1)))]
         full = np.flatnonzero(~empty[row])
         filled[row, at] = smallest[row, full[_order_of_tries(bins)[np.ix_(at, full)].argmin(axis=1)]]
     return filled
@@ -119,6 +120,18 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return rows.mapInArrow(work, f"id {kind}, fingerprint string").withColumnRenamed("id", id_col)
 
 
+def _cuts_below(cuts: list[int], value: Column) -> Column:
+    """How many of the ascending `cuts` are smaller than `value`: first the block, then the place in it."""
+    if not cuts:
+        return F.lit(0)
+    size = round(len(cuts) ** 0.5)
+    blocks = [cuts[k : k + size] for k in range(0, len(cuts), size)]
+    every = F.from_json(F.lit(json.dumps(blocks)), "array<array<bigint>>")
+    smaller = lambda cut: cut < value
+    block = F.size(F.filter(F.transform(every, lambda b: F.element_at(b, -1)), smaller))
+    return block * size + F.coalesce(F.size(F.filter(F.get(every, block), smaller)), F.lit(0))
+
+
 def _with_next(docs: DataFrame, rows_per_run: int) -> DataFrame:
     """Rows (run, id, text, own), sorted by run and descending id; each run ends with the next run's first row.
 
@@ -133,7 +146,7 @@ def _with_next(docs: DataFrame, rows_per_run: int) -> DataFrame:
         shares = [k / runs for k in range(1, runs + 1)]
         cuts = sorted(set(docs.agg(F.percentile_approx("id", shares, 100 * runs)).first()[0]) | {docs.agg(F.max("id")).first()[0]})
     # Runs are numbered by ascending id.  A cut is its run's largest id, which follows the smallest of the run above.
-    position = F.size(F.filter(F.lit(cuts or [0]), lambda c: c < F.col("id")))
+    position = _cuts_below(cuts, F.col("id"))
     own = docs.select(position.alias("run"), "id", "text", F.lit(True).alias("own"))
     ahead = own.where(F.col("id").isin(cuts)).select(
         F.when(F.col("run") == len(cuts) - 1, 0).otherwise(F.col("run") + 1).alias("run"), "id", "text", F.lit(False).alias("own")
