@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.flat import distinct, hash_ranges, keyed, mapped, text_slices, words_of
+from murmur.session import stored
 
 FEATURE_BITS = 20
 PREFIX_BYTES = (4, 5, 6, 7)
@@ -121,9 +122,10 @@ def learn_toxicity(
     """Fit a classifier to the texts of `docs` whose label in `labels` is 1, and to others as unlabelled text.
 
     At most about `sample_docs` toxic and as many unlabelled texts are read,
-    chosen by a hash of the id.  How common toxic texts are is the labels' own
-    share of ones.  Rows without text or id are left out; without toxic texts
-    every score is low.
+    chosen by a hash of the id.  Unlabelled texts are drawn from all rows, toxic
+    ones included, as the risk takes their share off again.  How common toxic
+    texts are is the labels' own share of ones.  Rows without text or id are left
+    out; without toxic texts, as in an empty table, every score is low.
     """
     flags = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("flag"))
     rows = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -132,27 +134,27 @@ def learn_toxicity(
     ).first()
     prior = min(max(n_toxic / n_flagged, 0.001), 0.5) if n_flagged else 0.001
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
-    toxic = flags.where((F.col("flag") == 1) & (draw < sample_docs / max(n_toxic, 1))).select("id", F.lit(True).alias("toxic"))
-    chosen = rows.join(toxic, "id", "left").where(F.col("toxic") | (draw < sample_docs / max(n, 1)))
+    # About `sample_docs` ids: small enough for every task, so no text is moved to find them.
+    toxic = stored(flags.where((F.col("flag") == 1) & (draw < sample_docs / max(n_toxic, 1))).select("id"))
+    marked = rows.join(F.broadcast(toxic.withColumn("toxic", F.lit(True))), "id", "left")
+    chosen = marked.select(F.coalesce("toxic", F.lit(False)).alias("toxic"), (draw < sample_docs / max(n, 1)).alias("drawn"), "text").where("toxic or drawn")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, bounds in text_slices(batch.column(1)):
+            for lo, hi, data, bounds in text_slices(batch.column(2)):
                 found, owner = features(data, bounds)
                 once = np.sort(owner << FEATURE_BITS | found)
                 once = once[np.concatenate((np.ones(min(len(once), 1), bool), once[1:] != once[:-1]))]
                 cuts = np.searchsorted(once, np.arange(hi - lo + 1) << FEATURE_BITS)
                 ids = pa.array((once & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), ids)], ["toxic", "found"]
-                )
-
-    drawn = chosen.select(F.coalesce("toxic", F.lit(False)).alias("toxic"), "text").mapInArrow(read, "toxic boolean, found array<int>").toArrow()
-    flagged = drawn["toxic"].to_numpy()
-    texts = [t.values.to_numpy().astype(np.int64) for t in drawn["found"]] if drawn.num_rows else []
-    return fit_nonnegative(
-        [t for t, f in zip(texts, flagged, strict=True) if f], [t for t, f in zip(texts, flagged, strict=True) if not f], prior
-    )
+                texts = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), ids)
+                flags = [batch.column(k).slice(lo, hi - lo) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*flags, texts], ["toxic", "drawn", "found"])
+
+    found = chosen.mapInArrow(read, "toxic boolean, drawn boolean, found array<int>").toArrow()
+    texts = [t.values.to_numpy().astype(np.int64) for t in found["found"]] if found.num_rows else []
+    toxic_texts, unlabelled = ([t for t, f in zip(texts, found[flag].to_pylist(), strict=True) if f] for flag in ("toxic", "drawn"))
+    return fit_nonnegative(toxic_texts, unlabelled, prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
