@@ -31,8 +31,10 @@ _BEFORE = LENGTH - ANCHOR  # an anchor starts at most so many bytes behind its s
 _STEP = 20
 #: Surroundings of anchors are dealt into buckets of about so many, small enough for a processor's cache.
 BUCKET_REGIONS = 3_000
-#: A bucket with more, because of a crowded anchor, is spread over several shards.
-SHARD_REGIONS = 40_000
+#: A bucket with more, because of a crowded anchor, is spread over several shards; one needs about 200 MB.
+SHARD_REGIONS = 8_000
+#: Bytes of a long text that are searched for anchors at a time.
+PIECE_BYTES = 1 << 19
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -47,23 +49,36 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(back[: n - width + 1], ahead[width - 1 : n])
 
 
-def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of all anchors of the texts."""
+def _anchors_of_piece(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(data)
-    if n < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     eight = np.ndarray((n - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
     m = n - ANCHOR + 1
     grams = mix(eight[:m] + mix(eight[8 : 8 + m] + mix(eight[12 : 12 + m]))) | np.uint64(1)
     least = _sliding(grams, _BEFORE + 1, np.minimum)
     # Strings that reach over a text's end don't count.
-    for end in bounds[1:-1]:
+    for end in bounds:
         least[max(end - LENGTH + 1, 0) : end] = 0
     padded = np.concatenate((np.zeros(_BEFORE, np.uint64), least, np.zeros(_BEFORE, np.uint64)))
     at = np.flatnonzero(_sliding(padded, _BEFORE + 1, np.maximum) == grams)
     return at, grams[at]
 
 
+def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of all anchors of the texts.
+
+    Long data are searched piece by piece; pieces overlap, so that every string lies in one of them.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for lo in range(0, len(data) - LENGTH + 1, PIECE_BYTES):
+        piece = data[lo : lo + PIECE_BYTES + LENGTH - 1]
+        ends = bounds[1:-1] - lo
+        at, anchors = _anchors_of_piece(piece, ends[(ends > 0) & (ends < len(piece))])
+        found.append((at + lo, anchors))
+    at, anchors = map(np.concatenate, zip(*found, strict=True))
+    at, once = np.unique(at, return_index=True)
+    return at, anchors[once]
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in order.
 
@@ -213,21 +228,31 @@ def _search_shard(table: pa.Table) -> pa.Table:
     return _found(*_runs(ids[later // width], later % width), parts)
 
 
+def _merge_two(one: tuple, other: tuple, later: list[tuple]) -> tuple:
+    """Join two shards' strings, ordered by key; of equal ones the earliest stays and the rest are added to `later`."""
+    (keys, doc, start), (more, more_doc, more_start) = one, other
+    at = np.searchsorted(keys, more)
+    inside = np.minimum(at, max(len(keys) - 1, 0))
+    equal = np.flatnonzero(keys[inside] == more) if len(keys) else np.zeros(0, np.int64)
+    mine = at[equal]
+    first = (doc[mine] < more_doc[equal]) | ((doc[mine] == more_doc[equal]) & (start[mine] < more_start[equal]))
+    # Both shards may hold the very same place, as regions overlap.
+    apart = (doc[mine] != more_doc[equal]) | (start[mine] != more_start[equal])
+    later.append((np.where(first, more_doc[equal], doc[mine])[apart], np.where(first, more_start[equal], start[mine])[apart]))
+    doc, start = doc.copy(), start.copy()
+    doc[mine[~first]], start[mine[~first]] = more_doc[equal[~first]], more_start[equal[~first]]
+    new = np.ones(len(more), bool)
+    new[equal] = False
+    return tuple(np.insert(a, at[new], b[new]) for a, b in ((keys, more), (doc, more_doc), (start, more_start)))
+
+
 def _merge_shards(table: pa.Table) -> pa.Table:
-    """Strings of each shard that another shard has earlier, by binary search in its ordered strings."""
+    """Strings of each shard that another shard has earlier: shards are merged in pairs, by binary search in ordered strings."""
     shards = [tuple(np.array(table[c][k].as_py(), np.int64) for c in ("keys", "ids", "starts")) for k in range(table.num_rows)]
-    docs, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for k, (keys, doc, start) in enumerate(shards):
-        later = np.zeros(len(keys), bool)
-        for j, (other, other_doc, other_start) in enumerate(shards):
-            if j == k or not len(other):
-                continue
-            at = np.minimum(np.searchsorted(other, keys), len(other) - 1)
-            earlier = (other_doc[at] < doc) | ((other_doc[at] == doc) & (other_start[at] < start))
-            later |= (other[at] == keys) & earlier
-        docs.append(doc[later])
-        starts.append(start[later])
-    return _found(*_runs(np.concatenate(docs), np.concatenate(starts)))
+    later = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    while len(shards) > 1:
+        shards = [_merge_two(*shards[k : k + 2], later) if k + 1 < len(shards) else shards[k] for k in range(0, len(shards), 2)]
+    return _found(*_runs(*map(np.concatenate, zip(*later, strict=True))))
 
 
 def _later_copies(anchors: np.ndarray, around: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -255,7 +280,9 @@ def _anchor_rows(rows: DataFrame) -> DataFrame:
                 at, anchors = find_anchors(data, bounds)
                 text = np.searchsorted(bounds, at, side="right") - 1
                 first = np.maximum(at - _BEFORE, bounds[text])
-                around = hash_ranges(data, first, np.minimum(at + LENGTH, bounds[text + 1])) + (at - first).astype(np.uint64)
+                last = np.minimum(at + LENGTH, bounds[text + 1])
+                parts = [slice(k, k + PIECE_BYTES // LENGTH) for k in range(0, max(len(at), 1), PIECE_BYTES // LENGTH)]
+                around = np.concatenate([hash_ranges(data, first[p], last[p]) for p in parts]) + (at - first).astype(np.uint64)
                 found.append((anchors, around, ids[lo:hi][text], (at - bounds[text]).astype(np.int32)))
             if not found:
                 continue
