@@ -74,6 +74,8 @@ class LanguageModel:
     def score_texts(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and confidence of every text; texts without a letter are `NO_LANGUAGE` with confidence 0."""
         n_languages = len(self.languages)
+        if not n_languages:
+            return [NO_LANGUAGE] * len(texts), np.zeros(len(texts))
         best, sure = [np.zeros(0, np.int64)], [np.zeros(0)]
         for _, _, words in _words(texts):
             n = len(words.word_bounds) - 1
@@ -112,25 +114,28 @@ def learn_languages(
     docs: DataFrame,
     lang_col: str = "lang",
     text_col: str = "text",
+    id_col: str = "doc_id",
     sample_docs: int = 20_000,
     most_words: int = 50_000,
 ) -> LanguageModel:
     """Fit a model to the labelled rows of `docs`.
 
     Rows with a null text or language are left out.  Of each language at most
-    about `sample_docs` rows are read, chosen by a hash of the text, and at
-    most `most_words` words and groups of each length are kept.
+    about `sample_docs` rows are read, chosen by a hash of the id, and at
+    most `most_words` words and groups of each length are kept.  Without any
+    labelled text the model knows no language, and every text is ``und``.
     """
     rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = rows.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
+    rows = rows.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"), F.xxhash64(id_col).alias("draw"))
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        raise ValueError("there are no labelled texts to learn languages from")
+        nothing = [np.zeros(0, np.uint64)] * (LONGEST_GROUP + 1)
+        return LanguageModel([], nothing, [np.zeros((0, 0))] * (LONGEST_GROUP + 1))
     share = F.lit(1.0)
     for lang, n in sizes.items():
         if n > sample_docs:
             share = F.when(F.col("lang") == lang, sample_docs / n).otherwise(share)
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = rows.where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -134,3 +134,47 @@ def test_slices_cover_all_rows():
     column = pa.array(texts(50), pa.string()).slice(3)
     joined = b"".join(data.tobytes() for _, _, data, _ in text_slices(column, 64))
     assert joined == "".join(t or "" for t in column.to_pylist()).encode()
+
+
+def test_empty_bins_are_filled_like_one_by_one():
+    """Each empty bin goes through its own sequence of bins until one holds a hash."""
+    bins = 64
+    rng = np.random.default_rng(1)
+    rows = np.full((40, bins), fingerprints._EMPTY)
+    for k, row in enumerate(rows):
+        row[rng.choice(bins, min(k * 2, bins), replace=False)] = rng.integers(0, 1 << 60, min(k * 2, bins))
+    expected = rows.copy()
+    tries = fingerprints._detours(bins, 16 * bins)
+    for row, out in zip(rows, expected, strict=True):
+        for at in np.flatnonzero(row == fingerprints._EMPTY) if (row != fingerprints._EMPTY).any() else []:
+            later = (row[t[at]] for t in tries)
+            out[at] = next(v for v in later if v != fingerprints._EMPTY)
+    assert (fingerprints.densify(rows) == expected).all()
+    assert (fingerprints.densify(rows[:1]) == rows[:1]).all() and (fingerprints.densify(rows[-1:]) == rows[-1:]).all()
+
+
+def test_fingerprints_of_wordless_and_very_long_texts(spark):
+    rows = [(1, None), (2, " \n"), (3, ""), (4, " ".join(f"w{i}" for i in range(20_000))), (5, "one")]
+    found = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint_documents(frame(spark, rows)).collect()}
+    assert found[1] == found[2] == found[3] == fingerprints.NO_WORDS
+    assert len({found[i] for i in (3, 4, 5)}) == 3
+    assert fingerprints.compare_with_edits(frame(spark, rows[:3])).count() == 3
+
+
+@pytest.mark.parametrize("cuts", [[], [5], [1, 4, 9, 12, 20, 21, 30]])
+def test_place_among_cuts(spark, cuts):
+    rows = spark.range(0, 35).select("id", fingerprints._cuts_below(cuts, F.col("id")).alias("n")).collect()
+    assert [r.n for r in rows] == [sum(c < r.id for c in cuts) for r in rows]
+
+
+def test_without_labels_no_language_is_known(spark):
+    docs = frame(spark, [(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for part in (docs, docs.limit(0)):
+        found = identify_languages(docs, learn_languages(part)).collect()
+        assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * 2
+
+
+def test_without_toxic_examples_every_score_is_low(spark):
+    docs, labels = frame(spark, [(1, "some words"), (2, None)]), frame(spark, [(1, 0)], "doc_id long, toxic int")
+    for part in (docs, docs.limit(0)):
+        assert score_toxicity(docs, learn_toxicity(part, labels)).where("score < 0.1").count() == 2
