@@ -129,7 +129,7 @@ def _cuts_below(cuts: list[int], value: Column) -> Column:
     every = F.from_json(F.lit(json.dumps(blocks)), "array<array<bigint>>")
     smaller = lambda cut: cut < value
     block = F.size(F.filter(F.transform(every, lambda b: F.element_at(b, -1)), smaller))
-    return block * size + F.coalesce(F.size(F.filter(F.get(every, block), smaller)), F.lit(0))
+    return F.least(block * size, F.lit(len(cuts))) + F.coalesce(F.size(F.filter(F.get(every, block), smaller)), F.lit(0))
 
 
 def _with_next(docs: DataFrame, rows_per_run: int) -> DataFrame:
