@@ -13,11 +13,13 @@ from murmur.llm.html_text import extract_text, learn_main_text
 from murmur.llm.jaccard_join import near_duplicates
 from murmur.llm.language import id_remainder, identify_languages, learn_languages
 from murmur.llm.mixture import mix_sources, word_count
+from murmur.llm.neighbours import build_index, search_index, usable_vectors
 from murmur.llm.pieces import encode_documents
 from murmur.llm.suffix_dedup import remove_repeats
 from murmur.llm.topics import assign_topics, learn_topics
 from murmur.llm.toxicity import learn_toxicity, score_toxicity
 from murmur.llm.warc import RECORD_ID, read_archives, write_archives
+from murmur.llm.whitening import whiten
 from murmur.session import scratch_path
 from murmur.sources import read_table
 
@@ -118,3 +120,14 @@ def piece_ids(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all."""
+    vectors = usable_vectors(read_table(spark, sf_dir, "embeddings"))
+    return search_index(build_index(vectors), vectors.where(F.col("id") % 20 == 0))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 16 uncorrelated components of every vector."""
+    return whiten(read_table(spark, sf_dir, "embeddings"))
