@@ -8,6 +8,7 @@ eigenvectors are found on the driver.  A second product projects all rows.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix
@@ -108,7 +109,7 @@ def whiten(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
 
     times_n = F.transform("x", lambda v, k: v * F.lit(n) - F.get(F.lit(sums), k))
     centred = F.transform(times_n, lambda v: v.cast("double") / n)
-    fit_matrix = _matrix(fit, centred, n, width)
+    fit_matrix = _matrix(fit, centred, n, width).persist(StorageLevel.MEMORY_AND_DISK)
     covariance = scatter(fit_matrix) / n
     spread, directions = np.linalg.eigh((covariance + covariance.T) / 2)
     total = spread.sum()
