@@ -21,7 +21,7 @@ from murmur.llm.flat import distinct, hash_ranges, text_slices
 SPACE = "▁"
 _SPACE_BYTES = SPACE.encode()
 _NO_PAIR = np.int64(2**62)
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass
