@@ -30,9 +30,9 @@ ANCHOR = 20
 _BEFORE = LENGTH - ANCHOR  # an anchor starts at most so many bytes behind its string's start
 _STEP = 20
 #: Surroundings of anchors are dealt into buckets of about so many, small enough for a processor's cache.
-BUCKET_REGIONS = 3_000
-#: A bucket with more, because of a crowded anchor, is spread over several shards; one needs about 200 MB.
-SHARD_REGIONS = 8_000
+BUCKET_REGIONS = 2_000
+#: A bucket with more, because of a crowded anchor, is spread over several shards; one needs about 100 MB.
+SHARD_REGIONS = 5_000
 #: Bytes of a long text that are searched for anchors at a time.
 PIECE_BYTES = 1 << 19
 
@@ -352,7 +352,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = repeated_runs(rows).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(lo, 500) for whole in batches for lo in range(0, whole.num_rows, 500)):
             sizes, spans, kept = [], [], []
             for text, found in zip(batch.column(1), batch.column(2), strict=True):
                 data = text.as_buffer().to_pybytes()
