@@ -22,18 +22,16 @@ def run(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None = None,
-    name: str | None = None,
+    mode: str = "append",
 ):
-    """Run ``handle(batch, batch_id)`` per micro-batch.
+    """Run ``handle(batch, batch_id)`` per micro-batch; ``mode`` says which rows of a streaming state it gets.
 
     Catching up (``availableNow``) waits until the stream stops; a live
     trigger returns once everything landed so far is processed, leaving the
     query running (stop it with ``query.stop()``).
     """
     trigger = trigger or CATCH_UP
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
     query = writer.trigger(**trigger).start()
     if trigger.get("availableNow") or trigger.get("once"):
         query.awaitTermination()
@@ -80,7 +78,7 @@ def exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def latest_result_per_window(results: DataFrame, window_col: str = "window_start") -> DataFrame:
-    """Rows of the last batch that recomputed each window."""
-    last = results.groupBy(window_col).agg(F.max("batch").alias("batch"))
-    return results.join(last, [window_col, "batch"], "left_semi").drop("batch")
+def latest_results(results: DataFrame, group: list[str]) -> DataFrame:
+    """Rows of the last batch that measured each group."""
+    last = results.groupBy(*group).agg(F.max("batch").alias("batch"))
+    return results.join(last, [*group, "batch"], "left_semi").drop("batch")
