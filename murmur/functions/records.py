@@ -31,6 +31,12 @@ def split_literal(c: Column, sep: str) -> Column:
 
 
 def strip_separators(c: Column) -> Column:
-    """Remove the three separators, newlines and carriage returns."""
-    pattern = "|".join(literal_pattern(s) for s in (FIELD_SEP, SENT_SEP, SCORE_SEP))
-    return F.regexp_replace(c, pattern + r"|\n|\r", "")
+    """Remove the three separators, newlines and carriage returns until none is left.
+
+    What is left around a removed separator may form another one.
+    """
+    pattern = "|".join(literal_pattern(s) for s in (FIELD_SEP, SENT_SEP, SCORE_SEP)) + r"|\n|\r"
+    once = F.regexp_replace(c, pattern, "")
+    # Each pass takes at least four characters, as line ends are gone after the first.
+    passes = F.sequence(F.lit(0), F.char_length(once).cast("int"), F.lit(4))
+    return F.when(once.rlike(pattern), F.aggregate(passes, once, lambda text, _: F.regexp_replace(text, pattern, ""))).otherwise(once)

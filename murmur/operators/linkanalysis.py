@@ -18,6 +18,9 @@ from murmur.operators.graph import mention_names
 from murmur.session import stored
 
 STEPS_PER_BLOCK = 10
+#: Base-2 logarithm of the registers of a sketch of users: a standard error of 1.2 %.
+REACH_SKETCH = 13
+
 
 def user_links(t: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct (src, dst) links: author to reply target and to each mentioned user.
@@ -115,3 +118,39 @@ def reachable(users: DataFrame, links: DataFrame, start: str, max_hops: int) ->
         .groupBy("userid")
         .agg(F.min("hops").cast("int").alias("hops"))
     )
+
+
+def reach(users: DataFrame, links: DataFrame, max_hops: int) -> DataFrame:
+    """(userid, links, reach): exact outgoing links, and an estimate of the users within ``max_hops`` links.
+
+    Every user starts with a sketch of themself.  Each hop merges the sketches of
+    those a user links to, so a hop is one join and one aggregation for all users at once.
+    """
+    now = own = stored(users.groupBy("userid").agg(F.hll_sketch_agg("userid", REACH_SKETCH).alias("seen")))
+    for _ in range(max_hops):
+        ahead = links.join(now.withColumnRenamed("userid", "dst"), "dst").select(F.col("src").alias("userid"), "seen")
+        now = stored(ahead.unionByName(own).groupBy("userid").agg(F.hll_union_agg("seen").alias("seen")))
+    out = links.groupBy(F.col("src").alias("userid")).agg(F.count("*").alias("links"))
+    others = F.greatest(F.hll_sketch_estimate("seen") - 1, F.lit(0)).cast("double")
+    return now.join(out, "userid", "left").select("userid", F.coalesce("links", F.lit(0)).cast("long").alias("links"), others.alias("reach"))
+
+
+def triangles(users: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(userid, contacts, triangles, closeness) from contacts ``pairs`` (a, b), each once.
+
+    Each pair points from the user with fewer contacts to the one with more, so
+    even a hub has few pairs leaving it, and only those are combined.
+    """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("userid"))
+    contacts = stored(ends.groupBy("userid").agg(F.count("*").alias("contacts")))
+    size = lambda end: contacts.select(F.col("userid").alias(end), F.struct("contacts", "userid").alias(f"size_{end}"))
+    low, high = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    arcs = stored(pairs.join(size("a"), "a").join(size("b"), "b").select(low["userid"].alias("low"), high["userid"].alias("high"), high.alias("size")))
+    one, other = arcs.select("low", F.col("high").alias("x"), F.col("size").alias("size_x")), arcs.select("low", F.col("high").alias("y"), F.col("size").alias("size_y"))
+    corners = one.join(other, "low").where("size_x < size_y").select("low", "x", "y")
+    closed = corners.join(arcs.select(F.col("low").alias("x"), F.col("high").alias("y")), ["x", "y"])
+    found = closed.select(F.explode(F.array("low", "x", "y")).alias("userid")).groupBy("userid").agg(F.count("*").alias("triangles"))
+    n = F.col("contacts")
+    every = users.select("userid").join(contacts, "userid", "left").join(found, "userid", "left")
+    every = every.select("userid", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("contacts", "triangles")])
+    return every.withColumn("closeness", F.when(n > 1, 2 * F.col("triangles") / (n * (n - 1))))

@@ -221,5 +221,6 @@ def tag_sentiment_shift(
         F.round("prev", 12).alias("prev_mean"),
         F.round("cur", 12).alias("cur_mean"),
         F.round(F.col("cur") - F.col("prev"), 12).alias("shift"),
-        F.coalesce((F.col("prev") >= 0) & (F.col("cur") < 0), F.lit(False)).alias("turned_negative"),
+        # Rounded, so that noise in a mean of nothing doesn't decide.
+        F.coalesce((F.round("prev", 12) >= 0) & (F.round("cur", 12) < 0), F.lit(False)).alias("turned_negative"),
     )

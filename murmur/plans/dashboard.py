@@ -26,6 +26,7 @@ from murmur.sources.tables import new_version, read_table
 
 DEFAULT_NOW = _dt.datetime(2026, 3, 29, 12, 30, tzinfo=_dt.timezone.utc)
 DEFAULT_GAP = _dt.timedelta(minutes=10)
+DEFAULT_SPAN = "24h"
 #: The time picker's choices.
 SPANS = {
     "5m": _dt.timedelta(minutes=5),
@@ -60,9 +61,10 @@ def search_rows_of(
     field: str = "tag",
     mode: str = "all",
     values: Sequence[str] | str | None = None,
+    span: str = DEFAULT_SPAN,
 ) -> DataFrame:
-    """Current tag rows in the window that match the search."""
-    window = Window.around(now)
+    """Current tag rows in the window that match the search; ``span`` is one of ``SPANS``."""
+    window = Window.around(now, SPANS[span])
     cond = predicate(field, mode, values)
     pre = store.where(window.contains(F.col("datetime")))
     if field in KEY_FIELDS:
@@ -71,9 +73,9 @@ def search_rows_of(
     return current_tags_of(pre).where(cond).select(*TAG_COLUMNS)
 
 
-def _search(spark: SparkSession, data_dir: str, now, field, mode, values) -> DataFrame:
+def _search(spark: SparkSession, data_dir: str, now, field, mode, values, span) -> DataFrame:
     use_utc(spark)
-    return search_rows_of(read_table(spark, data_dir, "tag_store"), now, field, mode, values)
+    return search_rows_of(read_table(spark, data_dir, "tag_store"), now, field, mode, values, span)
 
 
 def search_tag_rows(
@@ -83,9 +85,10 @@ def search_tag_rows(
     field: str = "tag",
     mode: str = "all",
     values: Sequence[str] | str | None = None,
+    span: str = DEFAULT_SPAN,
 ) -> DataFrame:
     """Dashboard search: current tag rows matching a field query in the window."""
-    return _search(spark, data_dir, now, field, mode, values)
+    return _search(spark, data_dir, now, field, mode, values, span)
 
 
 # Panels over already-filtered rows -------------------------------------------------
@@ -95,10 +98,14 @@ def total_hits_of(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("hits"))
 
 
-def time_histogram_of(rows: DataFrame, now: _dt.datetime = DEFAULT_NOW, gap: _dt.timedelta = DEFAULT_GAP) -> DataFrame:
-    """Rows per ``[S + i*gap, S + (i+1)*gap)`` bucket up to E, empty buckets included."""
+def time_histogram_of(rows: DataFrame, now: _dt.datetime = DEFAULT_NOW, gap: _dt.timedelta | None = None, span: str = DEFAULT_SPAN) -> DataFrame:
+    """Rows per ``[S + i*gap, S + (i+1)*gap)`` bucket up to E, empty buckets included.
+
+    Without ``gap``, buckets are 10 minutes wide for a day and as suits any other span.
+    """
     spark = rows.sparkSession
-    window = Window.around(now)
+    window = Window.around(now, SPANS[span])
+    gap = gap or (DEFAULT_GAP if span == DEFAULT_SPAN else bucket_width(window))
     gap_us = int(gap / _dt.timedelta(microseconds=1))
     span_us = int((window.end - window.start) / _dt.timedelta(microseconds=1))
     n_buckets = -(-span_us // gap_us)
@@ -206,30 +213,30 @@ def top_field_values_of(rows: DataFrame, k: int = 10) -> DataFrame:
 # Panel jobs ------------------------------------------------------------------------
 
 
-def panel_total_hits(spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None) -> DataFrame:
+def panel_total_hits(spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, span=DEFAULT_SPAN) -> DataFrame:
     """Hits panel: number of matching tag rows in the window."""
-    return total_hits_of(_search(spark, data_dir, now, field, mode, values))
+    return total_hits_of(_search(spark, data_dir, now, field, mode, values, span))
 
 
 def panel_time_histogram(
-    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, gap=DEFAULT_GAP
+    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, span=DEFAULT_SPAN, gap=None
 ) -> DataFrame:
     """Histogram panel: matching rows per bucket (10 minutes by default)."""
-    return time_histogram_of(_search(spark, data_dir, now, field, mode, values), now, gap)
+    return time_histogram_of(_search(spark, data_dir, now, field, mode, values, span), now, gap, span)
 
 
 def panel_location_facet(
-    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, export_to: str | None = None
+    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, span=DEFAULT_SPAN, export_to: str | None = None
 ) -> DataFrame:
     """Locations panel: the 10 most frequent locations; optional JSON export (up to 10,000 rows)."""
-    rows = _search(spark, data_dir, now, field, mode, values)
+    rows = _search(spark, data_dir, now, field, mode, values, span)
     if export_to:
         location_facet_of(rows, 10_000).coalesce(1).write.json(new_version(export_to))
     return location_facet_of(rows)
 
 
 def export_locations(
-    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, exclude: Sequence[str] = (), export_to: str | None = None
+    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, span=DEFAULT_SPAN, exclude: Sequence[str] = (), export_to: str | None = None
 ) -> DataFrame:
     """Every location of a search with its matching rows, written as JSON.
 
@@ -237,7 +244,7 @@ def export_locations(
     always has a row.  Other locations in ``exclude`` are left out.
     """
     unknown = F.col("location").isin("none", "")
-    rows = _search(spark, data_dir, now, field, mode, values).select(F.when(unknown, "").otherwise(F.col("location")).alias("location"), F.lit(1).alias("n"))
+    rows = _search(spark, data_dir, now, field, mode, values, span).select(F.when(unknown, "").otherwise(F.col("location")).alias("location"), F.lit(1).alias("n"))
     rows = rows.unionByName(spark.range(1).select(F.lit("").alias("location"), F.lit(0).alias("n")))
     kept = rows.where((F.col("location") == "") | ~F.col("location").isin(list(exclude))) if exclude else rows
     facet = kept.groupBy("location").agg(F.sum("n").alias("hits"))
@@ -270,51 +277,51 @@ def histogram_all_spans(spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all
     )
 
 
-def panel_sentiment_points(spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None) -> DataFrame:
+def panel_sentiment_points(spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, span=DEFAULT_SPAN) -> DataFrame:
     """Polarity panel: newest 100,000 (time, polarity) points."""
-    return sentiment_points_of(_search(spark, data_dir, now, field, mode, values))
+    return sentiment_points_of(_search(spark, data_dir, now, field, mode, values, span))
 
 
 def panel_tag_mean_sentiment(
-    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, by="count"
+    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, span=DEFAULT_SPAN, by="count"
 ) -> DataFrame:
     """Mean-polarity panel: statistics for the 20 most frequent tags."""
-    return tag_mean_sentiment_of(_search(spark, data_dir, now, field, mode, values), by=by)
+    return tag_mean_sentiment_of(_search(spark, data_dir, now, field, mode, values, span), by=by)
 
 
-def panel_tag_cloud(spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, k=20) -> DataFrame:
+def panel_tag_cloud(spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, span=DEFAULT_SPAN, k=20) -> DataFrame:
     """Tag-cloud panel: the ``k`` most frequent tags."""
-    return tag_cloud_of(_search(spark, data_dir, now, field, mode, values), k)
+    return tag_cloud_of(_search(spark, data_dir, now, field, mode, values, span), k)
 
 
 def panel_recent_rows(
-    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, export_to: str | None = None
+    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, span=DEFAULT_SPAN, export_to: str | None = None
 ) -> DataFrame:
     """Table panel: newest 125 rows in 5 pages of 25; optional JSON export."""
-    table = recent_rows_of(_search(spark, data_dir, now, field, mode, values))
+    table = recent_rows_of(_search(spark, data_dir, now, field, mode, values, span))
     if export_to:
         table.coalesce(1).write.json(new_version(export_to))
     return table
 
 
 def panel_top_field_values(
-    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, all_data=False
+    spark, data_dir, now=DEFAULT_NOW, field="tag", mode="all", values=None, span=DEFAULT_SPAN, all_data=False
 ) -> DataFrame:
     """Field summary: top values of each shown field among the table panel's rows (or all rows)."""
-    rows = _search(spark, data_dir, now, field, mode, values)
+    rows = _search(spark, data_dir, now, field, mode, values, span)
     if not all_data:
         rows = recent_rows_of(rows)
     return top_field_values_of(rows)
 
 
 PANELS = {
-    "hits": lambda rows, now: total_hits_of(rows),
-    "histogram": lambda rows, now: time_histogram_of(rows, now),
-    "locations": lambda rows, now: location_facet_of(rows),
-    "points": lambda rows, now: sentiment_points_of(rows),
-    "mean_by_tag": lambda rows, now: tag_mean_sentiment_of(rows),
-    "cloud": lambda rows, now: tag_cloud_of(rows),
-    "table": lambda rows, now: recent_rows_of(rows),
+    "hits": lambda rows, now, span: total_hits_of(rows),
+    "histogram": lambda rows, now, span: time_histogram_of(rows, now, span=span),
+    "locations": lambda rows, now, span: location_facet_of(rows),
+    "points": lambda rows, now, span: sentiment_points_of(rows),
+    "mean_by_tag": lambda rows, now, span: tag_mean_sentiment_of(rows),
+    "cloud": lambda rows, now, span: tag_cloud_of(rows),
+    "table": lambda rows, now, span: recent_rows_of(rows),
 }
 
 
@@ -325,6 +332,7 @@ def dashboard_refresh(
     field: str = "tag",
     mode: str = "all",
     values: Sequence[str] | str | None = None,
+    span: str = DEFAULT_SPAN,
     out_dir: str | None = None,
 ) -> DataFrame:
     """One refresh: all seven panels from a single filtered read.
@@ -337,10 +345,10 @@ def dashboard_refresh(
     checkpoint_root(spark)
     # A reliable checkpoint of the matching rows is the one snapshot every
     # panel reads, even if an executor is lost or the table grows meanwhile.
-    rows = _search(spark, data_dir, now, field, mode, values).checkpoint(eager=True)
+    rows = _search(spark, data_dir, now, field, mode, values, span).checkpoint(eager=True)
 
     def write(name: str) -> str:
-        PANELS[name](rows, now).write.parquet(f"{out}/{name}")
+        PANELS[name](rows, now, span).write.parquet(f"{out}/{name}")
         return name
 
     # The panels are independent jobs over the snapshot: submit them together.

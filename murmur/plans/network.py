@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators.graph import user_vertices_of
-from murmur.operators.linkanalysis import components, pagerank, reachable, user_links
+from murmur.operators.linkanalysis import components, pagerank, reach, reachable, triangles, user_links
 from murmur.operators.ranking import number_rows
 from murmur.plans.stores import current_sentences_of
 from murmur.session import checkpoint_root, use_utc
@@ -54,6 +54,16 @@ def reachable_users(
     return reachable(users, links, user, max_hops)
 
 
+def user_reach(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
+    """For every user, the number of outgoing links and about how many others they reach within ``max_hops``."""
+    return reach(*users_and_links(spark, data_dir), max_hops)
+
+
+def user_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the number of contacts and how many pairs of them are in contact with each other."""
+    users, links = users_and_links(spark, data_dir)
+    pairs = links.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    return triangles(users, pairs)
 
 
 def coordinated_users(spark: SparkSession, data_dir: str, gap: _dt.timedelta = DEFAULT_GAP) -> DataFrame:

@@ -18,6 +18,7 @@ from murmur.operators.ranking import number_rows
 from murmur.operators.tags import tag_rows
 from murmur.schemas import SENTENCE_COLUMNS, SENTENCE_KEY, TAG_COLUMNS, TAG_KEY
 from murmur.session import scratch_path, use_utc
+from murmur.sources.clustered import blocks_between, blocks_of, read_clustered, write_clustered
 from murmur.sources.tables import read_table, read_versioned, write_versioned
 
 SENTENCE_VIEW = "tweets_by_sentence"
@@ -240,11 +241,41 @@ def compact_stores(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return report("sentence_store", s_raw).unionByName(report("tag_store", t_raw))
 
 
+def cluster_tag_table(
+    spark: SparkSession,
+    data_dir: str,
+    user: str = "pulse_wire_daily",
+    tag: str | None = None,
+    day: _dt.date = _dt.date(2026, 3, 15),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Store the current keyword table so that filters on author, keyword or time read few blocks, and tell how few.
+
+    One row for each filter: an author, a keyword (default: the most used) and a day.
+    """
+    use_utc(spark)
+    root = out_dir or scratch_path(spark, "cluster_tag_table")
+    write_clustered(current_tags_of(read_table(spark, data_dir, "tag_store")), root, ["userid", "tag", "datetime"])
+    if tag is None:
+        busiest = busiest_tag(read_clustered(spark, root)).first()
+        tag = busiest["tag"] if busiest else ""
+    start = _dt.datetime.combine(day, _dt.time(), _dt.timezone.utc)
+    filters = {"userid": (user, user), "tag": (tag, tag), "datetime": (start, start + _dt.timedelta(days=1, microseconds=-1))}
+    blocks = blocks_of(spark, root)
+    every = blocks.count()
+    found = [
+        (column, read_clustered(spark, root, column, *ends).count(), every, blocks_between(blocks, column, *ends).count())
+        for column, ends in filters.items()
+    ]
+    return spark.createDataFrame(found, "filter string, rows long, blocks long, blocks_read long")
+
+
 __all__ = [
     "SENTENCE_COLUMNS",
     "TAG_COLUMNS",
     "batch_counts",
     "backfill_tags_from_sentences",
+    "cluster_tag_table",
     "compact_stores",
     "current_sentences",
     "current_tags",

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,12 +34,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; landed tables are read with their declared schema."""
+    """Read one table; landed tables are read with their declared schema.
+
+    ``data_dir`` may also be a folder that a job writes versions of tables to, such
+    as compacted stores: the version that readers currently use is read then.
+    """
     reader = spark.read
     schema = _DECLARED.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    try:
+        return reader.parquet(table_path(data_dir, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        try:
+            version = current_version(spark, data_dir)
+        except AnalysisException:
+            raise missing from None
+        return reader.parquet(f"{version}/{name}")
 
 
 def read_statuses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -138,10 +152,15 @@ def write_versioned(
     version = new_version(root)
     for name, df in frames.items():
         write_partitioned(df, f"{version}/{name}", (partition_by or {}).get(name))
+    switch_to(spark, root, version)
+    return version
+
+
+def switch_to(spark: SparkSession, root: str, version: str) -> None:
+    """Make ``version`` the one that readers of ``root`` use."""
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.text(
         f"{root.rstrip('/')}/_versions/{fresh_name()}"
     )
-    return version
 
 
 def current_version(spark: SparkSession, root: str) -> str:

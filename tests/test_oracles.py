@@ -20,6 +20,7 @@ MODULES = [
     "murmur.plans.analytics",
     "murmur.plans.approx",
     "murmur.plans.network",
+    "murmur.plans.history",
     "murmur.plans.erasure",
     "murmur.streaming.ingest",
     "murmur.streaming.live",
