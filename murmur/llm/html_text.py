@@ -7,13 +7,16 @@ taken only with all of its ancestors: whether a branch is worth taking is the su
 of its nodes' odds, counted from the leaves up, so choices never contradict.
 
 Pages aren't labelled.  The trees learn from pages that mark their parts
-themselves, by elements such as ``article`` and ``nav`` or by telling names.
+themselves, by elements such as ``article`` and ``nav`` or by telling names.  Each of
+these is learned twice, the second time without its names, so that structure
+and density decide on pages that name nothing.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,7 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+# An unclosed tag, comment or quoted value ends with the page, so each character is read once.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))|[^>])*+)(?:>|\Z)""", re.DOTALL
+)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
@@ -37,6 +43,8 @@ KINDS = [
     ["nav"], ["header"], ["footer"], ["aside"], ["form", "fieldset", "select", "option", "button", "label", "legend"], ["head"],
 ]
 _KIND = {tag: k for k, tags in enumerate(KINDS) for tag in tags}
+#: Kinds that tell what part of a page a node is.
+_TELLING = [_KIND[tag] for tag in ("article", "nav", "header", "footer", "aside", "form")]
 #: An opening tag of a group ends an open element of the same group.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option", "p": "p"}
 _ENDS_P = set(_KIND) - {"option", "select", "button", "label", "legend", "td", "th", "tr", "caption", "thead", "tbody", "tfoot"}
@@ -68,6 +76,7 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Block elements of a page and its blocks of text, each with the node that holds it."""
     nodes = [Node("html", -1, 0, False, False)]
     open_tags: list[tuple[str, int]] = [("html", 0)]  # every open element, with its nearest block element
+    places = defaultdict(list, {"html": [0]})  # where each kind of element is open
     blocks: list[tuple[int, str]] = []
     text: list[str] = []
     links = at = 0
@@ -82,15 +91,18 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 node.stops += sum(map(words.count, ".,;:!?"))
                 blocks.append((open_tags[-1][1], words))
 
+    def open_element(tag: str, node: int) -> None:
+        places[tag].append(len(open_tags))
+        open_tags.append((tag, node))
+
     def close(tags: str, until: set[str]) -> None:
-        """Close the nearest open element of these, unless one of `until` holds it."""
-        for k in range(len(open_tags) - 1, 0, -1):
-            if open_tags[k][0] in tags.split():
-                flush()
-                del open_tags[k:]
-                return
-            if open_tags[k][0] in until:
-                return
+        """Close the nearest open element of these, unless one of `until` lies between."""
+        nearest = max((places[tag][-1] for tag in tags.split() if places[tag]), default=0)
+        if nearest and nearest > max((places[tag][-1] for tag in until if places[tag]), default=0):
+            flush()
+            for tag, _ in open_tags[nearest:]:
+                places[tag].pop()
+            del open_tags[nearest:]
 
     while at < len(page):
         found = _TAG.search(page, at)
@@ -110,7 +122,7 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             close(tag, {"table"} if tag in _ENDS else set())
             continue
         if tag in UNSEEN:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
+            end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
         if tag in VOID:
@@ -127,15 +139,15 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             parent = open_tags[-1][1]
             nodes[parent].children.append(len(nodes))
             nodes.append(Node(tag, parent, nodes[parent].depth + 1, not AROUND.isdisjoint(words), not INSIDE.isdisjoint(words)))
-            open_tags.append((tag, len(nodes) - 1))
+            open_element(tag, len(nodes) - 1)
         else:
-            open_tags.append((tag, open_tags[-1][1]))
+            open_element(tag, open_tags[-1][1])
     flush()
     return nodes, blocks
 
 
-def node_features(nodes: list[Node]) -> np.ndarray:
-    """One row of features for each node."""
+def node_features(nodes: list[Node], named: bool = True) -> np.ndarray:
+    """One row of features for each node; unless `named`, as if the page named none of its parts."""
     n = len(nodes)
     chars, links, stops, size = (np.array(x, float) for x in zip(*((d.chars, d.link_chars, d.stops, 1) for d in nodes), strict=True))
     own = chars.copy()
@@ -145,15 +157,21 @@ def node_features(nodes: list[Node]) -> np.ndarray:
             column[up] += column[k]
     parent = np.array([max(d.parent, 0) for d in nodes])
     siblings = np.array([len(nodes[p].children) for p in parent], float)
-    alike = np.array([sum(nodes[c].tag == d.tag for c in nodes[p].children[:50]) for d, p in zip(nodes, parent, strict=True)], float)
+    tags = Counter((d.parent, d.tag) for d in nodes)
+    alike = np.array([tags[d.parent, d.tag] for d in nodes], float)
     # What holds a node says as much about it as its own name.
     held = np.zeros((n, 2))
     for k, node in enumerate(nodes[1:], 1):
         up = nodes[node.parent]
         held[k] = max(held[node.parent, 0], up.around or up.tag in _AROUND_TAGS), max(held[node.parent, 1], up.inside or up.tag in _ARTICLE_TAGS)
+    kind = np.array([_KIND[d.tag] for d in nodes], float)
+    named_around, named_inside = np.array([(d.around, d.inside) for d in nodes], float).T
+    if not named:
+        held, named_around, named_inside = held * 0, named_around * 0, named_inside * 0
+        kind[np.isin(kind, _TELLING)] = _KIND["div"]
     return np.stack(
         [
-            held[:, 0], held[:, 1], np.array([_KIND[d.tag] for d in nodes], float), np.array([d.around for d in nodes], float), np.array([d.inside for d in nodes], float),
+            held[:, 0], held[:, 1], kind, named_around, named_inside,
             np.array([d.depth for d in nodes], float), np.log1p(chars), np.log1p(chars / size), np.log1p(own), links / np.maximum(chars, 1),
             stops / np.maximum(chars, 1), chars / max(chars[0], 1), chars / np.maximum(chars[parent], 1), siblings, alike / np.maximum(siblings, 1), np.arange(n) / n,
         ],
@@ -240,11 +258,11 @@ def choose_nodes(nodes: list[Node], log_odds: np.ndarray) -> list[bool]:
     return taken
 
 
-def learn_main_text(pages: DataFrame, html_col: str = "html", sample_pages: int = 2_000) -> BoostedTrees:
-    """Fit the trees to pages that mark their parts; at most about `sample_pages` are read, chosen by a hash of the page."""
-    rows = pages.where(F.col(html_col).isNotNull()).select(F.col(html_col).cast("string").alias("html"))
+def learn_main_text(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", sample_pages: int = 2_000) -> BoostedTrees:
+    """Fit the trees to pages that mark their parts; at most about `sample_pages` are read, chosen by a hash of the id."""
+    rows = pages.where(F.col(html_col).isNotNull()).select(F.col(html_col).cast("string").alias("html"), F.xxhash64(id_col).alias("draw"))
     n = rows.count()
-    chosen = rows.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < 1_000_000 * sample_pages / max(n, 1))
+    chosen = rows.where(F.pmod("draw", F.lit(1_000_000)) < 1_000_000 * sample_pages / max(n, 1))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,8 +270,9 @@ def learn_main_text(pages: DataFrame, html_col: str = "html", sample_pages: int
                 nodes, _ = read_page(page.as_py())
                 marks = marked_parts(nodes)
                 known = marks >= 0
-                features = pa.array(list(node_features(nodes)[known]), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([pa.array(marks[known], pa.int32()), features], ["label", "features"])
+                for named in (True, False):
+                    features = pa.array(list(node_features(nodes, named)[known]), pa.list_(pa.float64()))
+                    yield pa.RecordBatch.from_arrays([pa.array(marks[known], pa.int32()), features], ["label", "features"])
 
     found = chosen.mapInArrow(read, "label int, features array<double>").toArrow()
     width = node_features([Node("html", -1, 0, False, False)]).shape[1]

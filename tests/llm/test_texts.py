@@ -178,3 +178,25 @@ def test_without_toxic_examples_every_score_is_low(spark):
     docs, labels = frame(spark, [(1, "some words"), (2, None)]), frame(spark, [(1, 0)], "doc_id long, toxic int")
     for part in (docs, docs.limit(0)):
         assert score_toxicity(docs, learn_toxicity(part, labels)).where("score < 0.1").count() == 2
+
+
+def test_pages_that_name_nothing_give_the_same_text(spark, mid_dir):
+    pages = spark.read.parquet(f"{mid_dir}/pages.parquet").select("page_id", "html", F.lit("x").alias("text"))
+    model = html_text.learn_main_text(pages)
+    plain = F.regexp_replace("html", r"""\s(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", "")
+    plain = F.regexp_replace(plain, r"<(/?)(article|main|nav|header|footer|aside|form)\b", "<$1div")
+    named, unnamed = (
+        {r.page_id: r.text for r in html_text.extract_text(p, model).collect()} for p in (pages, pages.withColumn("html", plain))
+    )
+    assert sum(map(len, named.values())) > 0
+    assert np.mean([unnamed[k] == text for k, text in named.items()]) > 0.95
+
+
+def test_odd_pages(spark):
+    """Null, empty and repeated pages, and long ones whose tags never end; all made up for the test."""
+    rows = [(1, None), (2, ""), (3, "plain words"), (3, "plain words"), (4, "<a " * 300_000), (5, "<p><table>" + "<div>" * 100_000), (6, "<p title='x>y")]
+    pages = frame(spark, rows, "page_id long, html string")
+    for known in (pages, pages.limit(0)):
+        found = html_text.extract_text(pages, html_text.learn_main_text(known)).collect()
+        assert len(found) == len(rows)
+        assert {r.text for r in found if r.page_id in (1, 2, 4, 5, 6)} == {""}
