@@ -12,7 +12,7 @@ from murmur.sources.tables import read_table, sized_broadcast
 
 #: Keywords are related if at least so many posts use both, and so much more often than chance would have it.
 MIN_POSTS = 3
-MIN_LIFT = 3.0
+MIN_LIFT = 1.5
 
 
 def related_tags(post_tags: DataFrame, min_posts: int = MIN_POSTS, min_lift: float = MIN_LIFT) -> DataFrame:
