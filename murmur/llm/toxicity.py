@@ -74,18 +74,19 @@ def fit_nonnegative(
     the prior; the count of toxic texts is taken a standard error lower.
     """
     size = 1 << FEATURE_BITS
-    flat = lambda texts: np.concatenate([np.zeros(0, np.int64), *texts])
-    toxic_counts, other_counts = np.bincount(flat(toxic), minlength=size), np.bincount(flat(unlabelled), minlength=size)
     if not toxic or not unlabelled:
         return ToxicityModel(np.zeros(size, np.float32), -5.0)
+    toxic_counts, other_counts = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    for counts, texts in ((toxic_counts, toxic), (other_counts, unlabelled)):
+        for text in texts:
+            counts[text] += 1
     surely = (toxic_counts - np.sqrt(toxic_counts)) / len(toxic)
     used = np.flatnonzero(prior * surely >= least_share * (other_counts + 1) / len(unlabelled))
     column = np.full(size, -1)
     column[used] = np.arange(len(used))
-    texts = [*toxic, *unlabelled]
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    col = column[flat(texts)]
-    row, col = row[col >= 0], col[col >= 0]
+    # Few features are used, so the texts shrink before they are joined.
+    texts = [c[c >= 0] for c in (column[text] for text in (*toxic, *unlabelled))]
+    row, col = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
     n_toxic = len(toxic)
     weights, bias = np.zeros(len(used)), -1.0
     mean, spread = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
@@ -152,7 +153,7 @@ def learn_toxicity(
                 yield pa.RecordBatch.from_arrays([*flags, texts], ["toxic", "drawn", "found"])
 
     found = chosen.mapInArrow(read, "toxic boolean, drawn boolean, found array<int>").toArrow()
-    texts = [t.values.to_numpy().astype(np.int64) for t in found["found"]] if found.num_rows else []
+    texts = [t.values.to_numpy() for t in found["found"]] if found.num_rows else []
     toxic_texts, unlabelled = ([t for t, f in zip(texts, found[flag].to_pylist(), strict=True) if f] for flag in ("toxic", "drawn"))
     return fit_nonnegative(toxic_texts, unlabelled, prior)
 
