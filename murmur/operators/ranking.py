@@ -39,6 +39,24 @@ def top_k_per_group(
     return df.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= k)
 
 
+def nearby_value(
+    df: DataFrame, group: Sequence[str], bucket: str, order: str, value: str, name: str, step: int
+) -> DataFrame:
+    """``df`` with column ``name``: ``value`` of the row before (``step`` -1) or after (1) it in its group.
+
+    ``bucket`` cuts a group into consecutive parts by ``order`` (for example days).
+    Rows are compared within a part; parts hand on one row each.  A group of any
+    size is thus shared by many tasks.  Null where the group has no such row.
+    """
+    near, end = (F.lag, F.max_by) if step < 0 else (F.lead, F.min_by)
+    parts = df.groupBy(*group, bucket).agg(end(value, order).alias("_end"))
+    across = Window.partitionBy(*group).orderBy(bucket)
+    parts = parts.select(*group, bucket, near("_end").over(across).alias("_across"))
+    within = Window.partitionBy(*group, bucket).orderBy(order)
+    found = df.withColumn(name, near(value).over(within)).join(parts, [*group, bucket])
+    return found.select(*df.columns, F.coalesce(name, "_across").alias(name))
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """All rows of ``df`` in ``order``, numbered from 1, without a single-task window.
 

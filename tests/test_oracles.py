@@ -21,6 +21,7 @@ MODULES = [
     "murmur.plans.approx",
     "murmur.plans.network",
     "murmur.plans.history",
+    "murmur.plans.people",
     "murmur.plans.erasure",
     "murmur.streaming.ingest",
     "murmur.streaming.live",
