@@ -2,13 +2,13 @@
 
 ``learn_word_polarity`` fits a word table so that the lexicon rule (mean of
 the lexicon words' polarities, a preceding modifier multiplying) reproduces
-the scores the feed carries.  It works in rounds of joins and aggregations:
+the scores the feed carries:
 
-1. words seen in neutral sentences are neutral (not in the table);
-2. every other word seen in at least two scored sentences starts at the
-   mean of its sentences' labels;
-3. each round re-solves every word from its sentences with the other words
-   held fixed (a damped Jacobi iteration on the mean-of-words model).
+1. a scoring word makes its sentences polar, so it is seen in neutral ones
+   much less often than words are on average;
+2. where it is the only such word of a sentence, the score gives its polarity
+   exactly.  These sentences agree and others scatter, so a word takes the
+   polarity that its sentences give most often.
 
 Sentences whose post id is divisible by 5 are held out and only used to
 report the error.
@@ -23,15 +23,12 @@ from murmur.functions.text import clean_text, sentence_pieces
 from murmur.operators.feed import entries, parse_lines
 from murmur.operators.posts import flatten, latest_delivery
 from murmur.operators.sentences import score, token_pairs
-from murmur.session import scratch_path, use_utc
+from murmur.session import scratch_path, stored, use_utc
 from murmur.sources.tables import new_version, read_table, sized_broadcast
 
 HOLDOUT_MODULUS = 5
-ROUNDS = 16
-# Pseudo-count pulling rarely seen words towards 0.
-SHRINK = 1.0
-# Largest spread of a word's per-sentence estimates for it to stay a scoring word.
-MAX_SPREAD = 0.3
+# Share of neutral sentences, against that of all words, below which a word counts as a scoring word.
+RARELY_NEUTRAL = 1 / 3
 
 
 def feed_examples(lines: DataFrame) -> DataFrame:
@@ -50,57 +47,24 @@ def _factor_pairs(examples: DataFrame, modifiers: DataFrame) -> DataFrame:
     )
 
 
-def learn_table(examples: DataFrame, modifiers: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def learn_table(examples: DataFrame, modifiers: DataFrame, rarely: float = RARELY_NEUTRAL) -> DataFrame:
     """(word, polarity) fitted on the training examples.
 
-    Candidate words never occur in a neutral training sentence and occur in
-    at least two scored ones.  Each round re-estimates every candidate from
-    every sentence it occurs in, holding the others fixed: the sentence's
-    label times its number of candidate occurrences, less the other
-    occurrences' contributions, divided by this occurrence's modifier
-    factor; a word takes the mean of its estimates (half-way from its
-    previous value, for stability).
+    Words need two uses in polar sentences.  Both steps count uses, which Spark
+    sums up before it shuffles them, so frequent words cost no more than others.
     """
     train = examples.where(~F.col("held_out")).select("tweet_id", "entry_pos", "sentence", "label")
-    sent = ["tweet_id", "entry_pos"]
-    occ = _factor_pairs(train, modifiers).join(train.select(*sent, "label"), sent)
-    stats = occ.groupBy("word").agg(
-        F.count(F.when(F.col("label") == 0, 1)).alias("zero"),
-        F.countDistinct(F.when(F.col("label") != 0, F.struct(*sent))).alias("scored"),
-    )
-    words = stats.where((F.col("zero") == 0) & (F.col("scored") >= 2)).select("word")
-    cand = occ.join(words, "word", "left_semi").checkpoint(eager=True)
-    sizes = cand.groupBy(*sent).agg(F.count("*").alias("n"))
-    cand = cand.join(sizes, sent).checkpoint(eager=True)
-    def clamp(c):
-        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c))
-
-    polarity = cand.groupBy("word").agg(clamp(F.avg(F.col("label") / F.col("factor"))).alias("polarity"))
-    polarity = polarity.withColumn("spread", F.lit(0.0)).checkpoint(eager=True)
-    for i in range(rounds):
-        if i == rounds // 2:
-            # Words whose estimates disagree across sentences are not scoring words.
-            polarity = polarity.where(F.col("spread") <= MAX_SPREAD)
-            kept = cand.drop("n").join(polarity.select("word"), "word", "left_semi")
-            cand = kept.join(kept.groupBy(*sent).agg(F.count("*").alias("n")), sent).checkpoint(eager=True)
-        c = cand.join(polarity.drop("spread"), "word").withColumn("contrib", clamp(F.col("polarity") * F.col("factor")))
-        totals = c.groupBy(*sent).agg(F.sum("contrib").alias("total"))
-        est = c.join(totals, sent).select(
-            "word",
-            "polarity",
-            ((F.col("label") * F.col("n") - (F.col("total") - F.col("contrib"))) / F.col("factor")).alias("e"),
-        )
-        polarity = (
-            est.groupBy("word")
-            .agg(
-                F.first("polarity").alias("old"),
-                (F.sum("e") / (F.count("*") + F.lit(SHRINK))).alias("e"),
-                F.coalesce(F.stddev_pop("e"), F.lit(0.0)).alias("spread"),
-            )
-            .select("word", clamp(F.lit(0.5) * F.col("old") + F.lit(0.5) * F.col("e")).alias("polarity"), "spread")
-            .checkpoint(eager=True)
-        )
-    return polarity.where(F.col("polarity") != 0).select("word", "polarity")
+    uses = _factor_pairs(train, modifiers).join(train.drop("sentence"), ["tweet_id", "entry_pos"])
+    # A modifier may have scaled the score; a polarity beyond 1 can't have given it.
+    value = F.round(F.col("label") / F.col("factor"), 6)
+    counts = uses.groupBy("word", value.alias("value")).agg(F.count("*").alias("n")).transform(stored)
+    neutral = F.sum(F.when(F.col("value") == 0, F.col("n")).otherwise(0))
+    by_chance = counts.agg(neutral / F.sum("n")).scalar()
+    possible = (F.col("value") != 0) & (F.abs("value") <= 1)
+    most = F.max_by("value", F.when(possible, F.struct("n", -F.abs("value"), "value")))
+    words = counts.groupBy("word").agg(neutral.alias("neutral"), F.sum("n").alias("n"), most.alias("polarity"))
+    scoring = (F.col("neutral") < rarely * by_chance * F.col("n")) | (F.col("neutral") == 0)
+    return words.where(scoring & (F.col("n") - F.col("neutral") >= 2) & F.col("polarity").isNotNull()).select("word", "polarity")
 
 
 def holdout_report(examples: DataFrame, table: DataFrame, modifiers: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import tempfile
 from collections import Counter, defaultdict, deque
 
+import pytest
 from pyspark.sql import functions as F
 
 from murmur.functions.records import strip_separators
@@ -187,12 +188,26 @@ def test_link_analysis_matches_brute_force(spark, small_dir):
     assert {r.userid: r.hops for r in reachable(users, links, start, 3).collect()} == hops
 
 
-def test_learned_polarity_beats_the_mean(spark, mid_dir):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_learned_polarity_beats_the_mean(spark, size):
     out = fresh("learn")
-    learning.learn_word_polarity(spark, mid_dir, out_dir=out)
+    learning.learn_word_polarity(spark, os.path.join(os.environ["TEST_DATA_DIR"], size), out_dir=out)
     report = spark.read.json(f"{out}/v=*/report").first()
     assert report.mae <= 0.7 * report.baseline_mae
 
 
+def test_a_few_neutral_sentences_keep_a_scoring_word(spark):
+    # Sentences made up for the test: "good" scores 0.5, and "bad" cancels it in two of them.
+    texts = [("good day", 0.5)] * 20 + [("very good", 0.75)] * 5 + [("good bad", 0.0)] * 2 + [("bad day", -0.5)] * 20
+    texts += [("a day", 0.0)] * 40
+    rows = [(str(i), 0, text, label, False) for i, (text, label) in enumerate(texts)]
+    examples = spark.createDataFrame(rows, "tweet_id string, entry_pos int, sentence string, label double, held_out boolean")
+    modifiers = spark.createDataFrame([("very", 1.5)], "word string, factor double")
+    found = {r.word: r.polarity for r in learning.learn_table(examples, modifiers).collect()}
+    assert (found["good"], found["bad"]) == (0.5, -0.5)
+    assert not {"a", "day"} & set(found)
+    assert learning.learn_table(examples.limit(0), modifiers).count() == 0
+
+
 def test_data_root_is_set():
     assert os.environ["TEST_DATA_DIR"]
