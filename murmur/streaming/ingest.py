@@ -75,20 +75,22 @@ _TAG_TYPES = [
 FEED_VERSION = ["received_at", "entry_pos"]
 
 
+def store_feed_batch(tables: TableSet, batch: DataFrame, batch_id: int) -> None:
+    """Write one micro-batch of feed lines: lines that can't be decoded, sentence rows, then their tags."""
+    batch = batch.persist()
+    write_batch(quarantined(parse_lines(batch)), tables.quarantine, batch_id)
+    tables.write(latest_by_key(sentence_candidates(batch), SENTENCE_KEY, FEED_VERSION), batch_id, FEED_VERSION)
+    batch.unpersist()
+
+
 def start_feed_ingest(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = None):
     """Start the live feed job writing under ``root``; returns the streaming query."""
     use_utc(spark)
     tables = TableSet(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch = batch.persist()
-        bad = quarantined(parse_lines(batch))
-        write_batch(bad, tables.quarantine, batch_id)
-        settled = latest_by_key(sentence_candidates(batch), SENTENCE_KEY, FEED_VERSION)
-        tables.write(settled, batch_id, FEED_VERSION)
-        batch.unpersist()
+        if not batch.isEmpty():
+            store_feed_batch(tables, batch, batch_id)
 
     stream = read_lines_stream(spark, data_dir, "feed_lines", FEED_LINE)
     return run(stream, handle, f"{tables.root}/checkpoint", trigger)

@@ -25,6 +25,7 @@ MODULES = [
     "murmur.plans.erasure",
     "murmur.streaming.ingest",
     "murmur.streaming.live",
+    "murmur.streaming.dashboard",
 ]
 
 
