@@ -18,6 +18,8 @@ from murmur.operators.graph import mention_names
 from murmur.session import stored
 
 STEPS_PER_BLOCK = 10
+# Scores that change by a smaller share than this have settled, whatever their size.
+SETTLED = 1e-12
 #: Base-2 logarithm of the registers of a sketch of users: a standard error of 1.2 %.
 REACH_SKETCH = 13
 
@@ -77,9 +79,11 @@ def pagerank(
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("w"))).alias("x"))
             )
         nxt = stored(nxt)
-        delta = nxt.join(x.withColumnRenamed("x", "_old"), "userid").agg(F.max(F.abs(F.col("x") - F.col("_old")))).first()[0]
-        x = nxt
-        if delta is None or delta * n < tol:
+        moved = F.abs(F.col("x") - F.col("_old"))
+        change = nxt.join(x.withColumnRenamed("x", "_old"), "userid").agg(F.max(moved).alias("most"), F.max(moved / F.col("x")).alias("share"))
+        change, x = change.first(), nxt
+        # With very many users the first bound may lie below rounding errors, the second never does.
+        if change.most is None or change.most * n < tol or change.share < SETTLED:
             break
     total = x.select(F.sum("x")).scalar()
     return x.select("userid", (F.col("x") / total).alias("score"))

@@ -67,20 +67,26 @@ def user_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_cooccurrence(spark: SparkSession, data_dir: str, min_sentences: int = 2) -> DataFrame:
     """Pairs of tags used in the same sentence in at least ``min_sentences`` sentences.
 
-    Pairs are formed by a self-join on the sentence key; a sentence's tags are
-    bounded by its length, so the pairs per sentence are too.
+    A sentence's tags are gathered once and paired where they are; there are no
+    more of them than the sentence has words.
     """
     g = _g(spark, data_dir)
     sent = ["tweetid", "datetime", "sentence_line"]
     # A pair can only qualify when both tags are in enough sentences: prune first.
     frequent = g.groupBy("tag").agg(F.countDistinct(*sent).alias("_n")).where(F.col("_n") >= min_sentences)
-    g = g.join(frequent.select("tag"), "tag", "left_semi")
-    a = g.select(*sent, F.col("tag").alias("tag_a"), "userid", "sentiment")
-    b = g.select(*sent, F.col("tag").alias("tag_b"))
-    pairs = a.join(b, sent).where(F.col("tag_a") < F.col("tag_b"))
-    # One row per (pair, sentence); a sentence's userid and polarity are taken once.
-    per_sentence = pairs.groupBy("tag_a", "tag_b", *sent).agg(
-        F.min("userid").alias("userid"), F.first("sentiment").alias("sentiment")
+    # Partitioned by sentence, rows need no further shuffle until their pairs are counted.
+    g = g.join(frequent.select("tag"), "tag", "left_semi").repartition(*sent)
+    # A sentence's userid and polarity are taken once for each tag.
+    tags = g.groupBy(*sent, "tag").agg(F.min("userid").alias("userid"), F.min("sentiment").alias("sentiment"))
+    found = F.array_sort(F.collect_list(F.struct("tag", "userid", "sentiment")))
+    pairs = F.transform(
+        "tags", lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")), lambda b: F.struct(a.alias("a"), b["tag"].alias("tag_b")))
+    )
+    per_sentence = (
+        tags.groupBy(*sent)
+        .agg(found.alias("tags"))
+        .select(F.explode(F.flatten(pairs)).alias("p"))
+        .select(F.col("p.a.tag").alias("tag_a"), "p.tag_b", "p.a.userid", "p.a.sentiment")
     )
     return (
         per_sentence.groupBy("tag_a", "tag_b")
