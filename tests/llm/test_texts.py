@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from murmur.llm import fingerprints, host_rules, html_text, pieces
+from murmur.llm import fingerprints, host_rules, html_text, pieces, topics
 from murmur.llm.flat import text_slices
 from murmur.llm.language import identify_languages, learn_languages
 from murmur.llm.toxicity import learn_toxicity, score_toxicity
@@ -200,3 +200,20 @@ def test_odd_pages(spark):
         found = html_text.extract_text(pages, html_text.learn_main_text(known)).collect()
         assert len(found) == len(rows)
         assert {r.text for r in found if r.page_id in (1, 2, 4, 5, 6)} == {""}
+
+
+def test_topics_are_learned_from_every_document(spark):
+    n, kinds = 6000, ["river boat water fish", "engine wheel motor road", "flour oven bread salt"]
+    docs = spark.range(n, numPartitions=4).select(
+        F.col("id").alias("doc_id"),
+        F.concat_ws(" ", F.lit("always"), F.get(F.array(*map(F.lit, kinds)), (F.col("id") % 3).cast("int")), F.when(F.col("id") % 1000 == 7, "seldom")).alias("text"),
+    )
+    docs = docs.unionByName(spark.createDataFrame([(n, "always"), (n + 1, "always always")], docs.schema))
+    model = topics.learn_topics(docs)
+    weight = lambda word: model.rarity[next(topics.word_counts(pa.array([word])))[2][0]]
+    assert weight("always") == 0
+    assert weight("seldom") == pytest.approx(np.log((n + 3) / (n // 1000 + 1)))
+    found = topics.assign_topics(docs.where(F.col("doc_id") < n), model).groupBy((F.col("doc_id") % 3).alias("kind"), "topic").count().collect()
+    main = {max((r["count"], r.topic) for r in found if r.kind == kind)[1] for kind in range(3)}
+    assert len(main) == 3
+    assert len(topics.learn_topics(docs.limit(0)).centres) == len(topics.learn_topics(docs.limit(1)).centres) == 1
