@@ -33,6 +33,15 @@ def latest_by_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) ->
     return _pick(df, key, version, F.max)
 
 
+def latest_in_posts(df: DataFrame, post: str, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """As :func:`latest_by_key`, for keys that hold the post's id, the column ``post``; the result is partitioned by it.
+
+    Rows of one post travel side by side, so what they share compresses well, and
+    nothing that is grouped by post and more afterwards is shuffled again.
+    """
+    return latest_by_key(df.repartition(post), [post, *[c for c in key if c != post]], version)
+
+
 def first_by_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One row per ``key``: the one with the smallest ``version``."""
     return _pick(df, key, version, F.min)

@@ -67,29 +67,19 @@ def user_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_cooccurrence(spark: SparkSession, data_dir: str, min_sentences: int = 2) -> DataFrame:
     """Pairs of tags used in the same sentence in at least ``min_sentences`` sentences.
 
-    A sentence's tags are gathered once and paired where they are; there are no
-    more of them than the sentence has words.
+    A sentence's tags are gathered and paired where its post's rows are.  Each tag then
+    travels once with all tags after it in the sentence, not once for every pair.
     """
-    g = _g(spark, data_dir)
     sent = ["tweetid", "datetime", "sentence_line"]
-    # A pair can only qualify when both tags are in enough sentences: prune first.
-    frequent = g.groupBy("tag").agg(F.countDistinct(*sent).alias("_n")).where(F.col("_n") >= min_sentences)
-    # Partitioned by sentence, rows need no further shuffle until their pairs are counted.
-    g = g.join(frequent.select("tag"), "tag", "left_semi").repartition(*sent)
     # A sentence's userid and polarity are taken once for each tag.
-    tags = g.groupBy(*sent, "tag").agg(F.min("userid").alias("userid"), F.min("sentiment").alias("sentiment"))
-    found = F.array_sort(F.collect_list(F.struct("tag", "userid", "sentiment")))
-    pairs = F.transform(
-        "tags", lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")), lambda b: F.struct(a.alias("a"), b["tag"].alias("tag_b")))
-    )
-    per_sentence = (
-        tags.groupBy(*sent)
-        .agg(found.alias("tags"))
-        .select(F.explode(F.flatten(pairs)).alias("p"))
-        .select(F.col("p.a.tag").alias("tag_a"), "p.tag_b", "p.a.userid", "p.a.sentiment")
-    )
+    tags = _g(spark, data_dir).groupBy(*sent, "tag").agg(F.min("userid").alias("userid"), F.min("sentiment").alias("sentiment"))
+    found = tags.groupBy(*sent).agg(F.array_sort(F.collect_list(F.struct("tag", "userid", "sentiment"))).alias("tags"))
+    after = lambda i: F.transform(F.slice("tags", i + 2, F.size("tags")), lambda b: b["tag"])
+    rows = F.transform("tags", lambda a, i: F.struct(a["tag"].alias("tag_a"), a["userid"].alias("userid"), a["sentiment"].alias("sentiment"), after(i).alias("after")))
+    firsts = found.select(F.inline(rows)).where(F.size("after") > 0).repartition("tag_a")
     return (
-        per_sentence.groupBy("tag_a", "tag_b")
+        firsts.select("tag_a", F.explode("after").alias("tag_b"), "userid", "sentiment")
+        .groupBy("tag_a", "tag_b")
         .agg(
             F.count("*").alias("sentences"),
             F.countDistinct("userid").alias("users"),

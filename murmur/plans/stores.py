@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.operators.keys import latest_by_key
+from murmur.operators.keys import latest_in_posts
 from murmur.operators.ranking import number_rows
 from murmur.operators.tags import tag_rows
 from murmur.schemas import SENTENCE_COLUMNS, SENTENCE_KEY, TAG_COLUMNS, TAG_KEY
@@ -40,13 +40,13 @@ def _time_filter(df: DataFrame, start, end) -> DataFrame:
 
 
 def current_sentences_of(store: DataFrame, start=None, end=None) -> DataFrame:
-    """Current state of a sentence store: latest ``written_at`` per key."""
-    return latest_by_key(_time_filter(store, start, end), SENTENCE_KEY, ["written_at"])
+    """Current state of a sentence store: latest ``written_at`` per key; partitioned by post."""
+    return latest_in_posts(_time_filter(store, start, end), "tweet_id", SENTENCE_KEY, ["written_at"])
 
 
 def current_tags_of(store: DataFrame, start=None, end=None) -> DataFrame:
-    """Current state of a tag store: latest ``written_at`` per key."""
-    return latest_by_key(_time_filter(store, start, end), TAG_KEY, ["written_at"])
+    """Current state of a tag store: latest ``written_at`` per key; partitioned by post."""
+    return latest_in_posts(_time_filter(store, start, end), "tweetid", TAG_KEY, ["written_at"])
 
 
 def current_sentences(
