@@ -99,38 +99,34 @@ def build_vertices(t: DataFrame, g: DataFrame) -> DataFrame:
     ).select(*VERTEX_COLUMNS)
 
 
-def _edges(df: DataFrame, label: str, with_sentiment: bool = False) -> DataFrame:
+def _edges(df: DataFrame, label: str, src: Column, dst: Column, key: list[str], with_sentiment: bool = False) -> DataFrame:
+    """One edge for each value of ``key``, whose columns name both ends.
+
+    Ids are formed last: tables partitioned by post are grouped by ``key`` without a shuffle.
+    """
     if with_sentiment:
         # Fixed-width buffer (time, polarity): planned as a hash aggregate.
-        df = df.groupBy("src", "dst").agg(F.max_by("sentiment", "datetime").alias("sentiment"))
+        df = df.groupBy(*key).agg(F.max_by("sentiment", "datetime").alias("sentiment"))
     else:
-        df = df.select("src", "dst").distinct().withColumn("sentiment", F.lit(None).cast("double"))
-    return df.select("src", "dst", F.lit(label).alias("label"), F.col("sentiment").cast("double"))
+        df = df.select(*key).distinct().withColumn("sentiment", F.lit(None).cast("double"))
+    return df.select(src.alias("src"), dst.alias("dst"), F.lit(label).alias("label"), F.col("sentiment").cast("double"))
 
 
 def build_edges(t: DataFrame, g: DataFrame) -> DataFrame:
     """The five labelled edge sets; one row per (src, dst, label)."""
+    named = lambda name: ~F.col(name).isin(NO_NAME)
+    user = lambda name: vertex_id("user", F.col(name))
     tweet = vertex_id("tweet", F.col("tweet_id"))
-    tweeted = t.select(vertex_id("user", F.col("user_id")).alias("src"), tweet.alias("dst"))
-    replied = t.where(~F.col("reply_to").isin(NO_NAME)).select(
-        tweet.alias("src"), vertex_id("user", F.col("reply_to")).alias("dst")
-    )
-    mentioned = (
-        t.select(tweet.alias("src"), F.explode(F.array_distinct(mention_names(F.col("mentions")))).alias("m"))
-        .where(~F.col("m").isin(NO_NAME))
-        .select("src", vertex_id("user", F.col("m")).alias("dst"))
-    )
+    mentioned = t.select("tweet_id", F.explode(F.array_distinct(mention_names(F.col("mentions")))).alias("mentioned"))
     sentence = vertex_id("sentence", F.col("tweetid"), F.col("sentence_line"))
-    contains_sentence = g.select(
-        vertex_id("tweet", F.col("tweetid")).alias("src"), sentence.alias("dst"), "datetime", "sentiment"
-    )
-    contains_tag = g.select(sentence.alias("src"), vertex_id("tag", F.col("tag")).alias("dst"), "datetime", "sentiment")
+    in_tweet = vertex_id("tweet", F.col("tweetid"))
+    tag = vertex_id("tag", F.col("tag"))
     out = (
-        _edges(tweeted, "tweeted")
-        .unionByName(_edges(replied, "repliedto"))
-        .unionByName(_edges(mentioned, "mentions"))
-        .unionByName(_edges(contains_sentence, "containssentence", True))
-        .unionByName(_edges(contains_tag, "containstag", True))
+        _edges(t, "tweeted", user("user_id"), tweet, ["tweet_id", "user_id"])
+        .unionByName(_edges(t.where(named("reply_to")), "repliedto", tweet, user("reply_to"), ["tweet_id", "reply_to"]))
+        .unionByName(_edges(mentioned.where(named("mentioned")), "mentions", tweet, user("mentioned"), ["tweet_id", "mentioned"]))
+        .unionByName(_edges(g, "containssentence", in_tweet, sentence, ["tweetid", "sentence_line"], True))
+        .unionByName(_edges(g, "containstag", sentence, tag, ["tweetid", "sentence_line", "tag"], True))
     )
     return out.select(*EDGE_COLUMNS)
 

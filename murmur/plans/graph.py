@@ -78,15 +78,19 @@ def build_graph_edges(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def write_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     root = out_dir or scratch_path(spark, "graph")
-    vertices, edges = load_graph(spark, data_dir)
-    write_versioned(
-        {"vertices": vertices, "edges": edges},
-        root,
-        {"vertices": ["label"], "edges": ["label"]},
-    )
+    t, g = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in _stores(spark, data_dir))
+    write_graph_version(*graph_of(t, g), root)
+    t.unpersist()
+    g.unpersist()
     return root
 
 
+def write_graph_version(vertices: DataFrame, edges: DataFrame, root: str) -> str:
+    """Write vertices, then edges, by label as a new version under ``root``; returns its folder."""
+    # Each label is built by tasks of its own.
+    return write_versioned({"vertices": vertices, "edges": edges}, root, {"vertices": ["label"], "edges": ["label"]}, gathered=True)
+
+
 def user_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One user per author, mentioned user or reply target, with one settled location."""
     t, _ = _stores(spark, data_dir)
@@ -296,7 +300,7 @@ def upsert_graph(
     t_old = current_sentences_of(s_raw.where(before))
     g_old = current_tags_of(t_raw.where(before))
     old_v, old_e = graph_of(t_old, g_old)
-    write_versioned({"vertices": old_v, "edges": old_e}, root, {"vertices": ["label"], "edges": ["label"]})
+    write_graph_version(old_v, old_e, root)
     old_v, old_e = read_versioned(spark, root, "vertices"), read_versioned(spark, root, "edges")
 
     t_all = current_sentences_of(s_raw).persist(StorageLevel.MEMORY_AND_DISK)
@@ -308,5 +312,5 @@ def upsert_graph(
     t_touched = t_new.unionByName(t_old.join(t_new.select(*s_key), s_key, "left_semi"))
     g_touched = g_new.unionByName(g_old.join(g_new.select(*g_key), g_key, "left_semi"))
     vertices, edges = merge_graph(old_v.select(*VERTEX_COLUMNS), old_e.select(*EDGE_COLUMNS), t_all, g_all, t_touched, g_touched)
-    write_versioned({"vertices": vertices, "edges": edges}, root, {"vertices": ["label"], "edges": ["label"]})
+    write_graph_version(vertices, edges, root)
     return read_versioned(spark, root, "vertices").select(*VERTEX_COLUMNS)

@@ -1,11 +1,23 @@
 """How often rows are shuffled: what belongs to one post is brought together once."""
 
+from murmur.operators.graph import build_edges
 from murmur.plans import analytics
+from murmur.plans.stores import current_sentences_of, current_tags_of
+from murmur.schemas import SENTENCE_STORE, TAG_STORE
 
 
 def shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def stores(spark):
+    return spark.createDataFrame([], SENTENCE_STORE).repartition(2), spark.createDataFrame([], TAG_STORE).repartition(2)
+
+
 def test_tag_pairs_take_two_shuffles(spark, small_dir):
     assert shuffles(analytics.tag_cooccurrence(spark, small_dir)) == 2
+
+
+def test_each_kind_of_edge_takes_one_shuffle(spark):
+    sentences, tags = stores(spark)
+    assert shuffles(build_edges(current_sentences_of(sentences), current_tags_of(tags))) == 5
