@@ -35,12 +35,6 @@ def user_names(t: DataFrame) -> DataFrame:
     return names.where(~F.col("userid").isin(NO_NAME)).distinct()
 
 
-def user_names_by_row(t: DataFrame) -> DataFrame:
-    """Every row of ``t`` once per name it involves (author, mentioned user, reply target)."""
-    names = F.array_union(F.array(F.col("user_id"), F.col("reply_to")), mention_names(F.col("mentions")))
-    return t.select("*", F.explode(names).alias("userid"))
-
-
 def user_vertices_of(t: DataFrame) -> DataFrame:
     """One row per user with one settled location.
 

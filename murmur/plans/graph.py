@@ -22,7 +22,6 @@ from murmur.operators.graph import (
     out_degree,
     paths_through_neighbours,
     user_names,
-    user_names_by_row,
     user_vertices_of,
     vertex_id,
 )
@@ -237,9 +236,7 @@ def merge_graph(
     tags = g_touched.select("tag").distinct()
     users = user_names(t_touched)
 
-    # Rows mentioning a touched user in any role settle that user's vertex.
-    t_users = user_names_by_row(t_all).join(users, "userid", "left_semi").select(*t_all.columns).distinct()
-    new_users = build_vertices(t_users, g_all.limit(0)).where(F.col("label") == "user").join(
+    new_users = build_vertices(t_all, g_all.limit(0)).where(F.col("label") == "user").join(
         users.select(vertex_id("user", F.col("userid")).alias("id")), "id", "left_semi"
     )
     new_t_vertices = build_vertices(t_rows, g_all.limit(0)).where(F.col("label").isin("tweet", "sentence"))
@@ -248,13 +245,10 @@ def merge_graph(
     tweet_ids = tweets.select(vertex_id("tweet", F.col("tweet_id")).alias("id"))
     user_ids = users.select(vertex_id("user", F.col("userid")).alias("id"))
     tag_ids = tags.select(vertex_id("tag", F.col("tag")).alias("id"))
-    sentence_ids_t = t_touched.select(vertex_id("sentence", F.col("tweet_id"), F.col("sentence_line")).alias("id"))
-    dropped = tweet_ids.unionByName(user_ids).unionByName(tag_ids).unionByName(sentence_ids_t)
     # Sentence vertices of touched posts are rebuilt with their post.
-    kept_v = _drop_ids(old_vertices, "id", dropped)
-    kept_v = kept_v.join(
-        tweets.select(F.col("tweet_id").alias("tweetid"), F.lit(True).alias("_touched")), "tweetid", "left"
-    ).where(~((F.col("label") == "sentence") & F.col("_touched").isNotNull())).drop("_touched")
+    of_posts = F.col("label").isin("tweet", "sentence")
+    kept_posts = _drop_ids(old_vertices.where(of_posts), "tweetid", tweets.withColumnRenamed("tweet_id", "id"))
+    kept_v = _drop_ids(old_vertices.where(~of_posts), "id", user_ids.unionByName(tag_ids)).unionByName(kept_posts.select(*old_vertices.columns))
     vertices = (
         kept_v.select(*VERTEX_COLUMNS)
         .unionByName(new_users.select(*VERTEX_COLUMNS))
