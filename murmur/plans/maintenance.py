@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.functions.text import keyword_pieces
 from murmur.operators.keys import latest_by_key
 from murmur.operators.ranking import top_k
 from murmur.operators.search import Window
-from murmur.operators.tags import tag_rows
 from murmur.plans.dashboard import DEFAULT_NOW
 from murmur.plans.graph import DEFAULT_USER, graph_of, tags_for_user_of, tweet_counts_of, users_for_tag_of
 from murmur.plans.stores import busiest_tag, current_sentences_of, current_tags_of
@@ -28,11 +29,15 @@ TOP = {"active_users": 10, "user_tags": 10, "tag_users": 10, "tag_cloud": 20}
 def repaired_tags(sentences: DataFrame, tags: DataFrame) -> DataFrame:
     """All rows of ``tags``, and those that ``sentences`` imply; where both have a key, the sentence decides."""
     columns = [*TAG_COLUMNS, "written_at"]
-    link = {"userid": "user_id", "tweetid": "tweet_id", "datetime": "datetime", "sentence_line": "sentence_line"}
-    written = sentences.select(*[F.col(s).alias(t) for t, s in link.items()], "written_at")
-    implied = tag_rows(sentences).select(*TAG_COLUMNS).join(written, list(link)).select(*columns, F.lit(1).alias("implied"))
-    every = implied.unionByName(tags.select(*columns, F.lit(0).alias("implied")))
-    return latest_by_key(every, TAG_KEY, ["implied", "written_at"]).select(*columns)
+    # Sentences travel to their posts' tags whole; the tags they imply are cut out there.
+    names = {"user_id": "userid", "tweet_id": "tweetid"}
+    rows = sentences.where("sentiment != 0").withColumnsRenamed(names).select(*[c for c in columns if c != "tag"], "sentence")
+    every = rows.unionByName(tags.select(*columns), allowMissingColumns=True).repartition("tweetid")
+    implied = F.col("sentence").isNotNull()
+    pieces = F.when(implied, keyword_pieces(F.col("sentence"))).otherwise(F.array("tag"))
+    cut = every.select(*[F.explode(pieces).alias("tag") if c == "tag" else c for c in columns], implied.cast("int").alias("implied"))
+    key = ["tweetid", *[c for c in TAG_KEY if c != "tweetid"]]
+    return latest_by_key(cut, key, ["implied", "written_at"]).select(*columns)
 
 
 def question_counts(vertices: DataFrame, edges: DataFrame, tags: DataFrame, tag: DataFrame) -> dict[str, DataFrame]:
@@ -56,11 +61,16 @@ def maintain(spark: SparkSession, data_dir: str, root: str) -> str:
     sentences = current_sentences_of(read_table(spark, data_dir, "sentence_store"))
     write_partitioned(sentences.withColumn("date", F.to_date("datetime")), f"{version}/sentence_store", ["date"])
     sentences = spark.read.parquet(f"{version}/sentence_store").drop("date")
-    tags = repaired_tags(sentences, current_tags_of(read_table(spark, data_dir, "tag_store")))
+    tags = repaired_tags(sentences, read_table(spark, data_dir, "tag_store"))
     write_partitioned(tags.withColumn("date", F.to_date("datetime")), f"{version}/tag_store", ["date"])
-    vertices, edges = graph_of(sentences, spark.read.parquet(f"{version}/tag_store").drop("date"))
-    write_partitioned(vertices, f"{version}/vertices", ["label"])
-    write_partitioned(edges, f"{version}/edges", ["label"])
+    tags = spark.read.parquet(f"{version}/tag_store").drop("date")
+    # Kept (memory, spilling to disk), as vertices and edges both need them by post.
+    by_post = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (sentences.repartition("tweet_id"), tags.repartition("tweetid"))]
+    vertices, edges = graph_of(*by_post)
+    write_partitioned(vertices, f"{version}/vertices", ["label"], gathered=True)
+    write_partitioned(edges, f"{version}/edges", ["label"], gathered=True)
+    for df in by_post:
+        df.unpersist()
     switch_to(spark, root, version)
     return version
 
@@ -75,8 +85,12 @@ def maintain_stores(spark: SparkSession, data_dir: str, out_dir: str | None = No
     version = maintain(spark, data_dir, out_dir or scratch_path(spark, "maintain_stores"))
     tables = [spark.read.parquet(f"{version}/{name}") for name in ("vertices", "edges", "tag_store")]
     tag = stored(busiest_tag(tables[2]))
-    before_tags = stored(current_tags_of(read_table(spark, data_dir, "tag_store")))
-    old = map(stored, graph_of(current_sentences_of(read_table(spark, data_dir, "sentence_store")), before_tags))
+    current = current_sentences_of(read_table(spark, data_dir, "sentence_store")), current_tags_of(read_table(spark, data_dir, "tag_store"))
+    by_post = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in current]
+    old = [stored(df) for df in graph_of(*by_post)]
+    before_tags = stored(by_post[1])
+    for df in by_post:
+        df.unpersist()
     after, before = question_counts(*tables, tag), question_counts(*old, before_tags, tag)
     parts = []
     for question, k in TOP.items():

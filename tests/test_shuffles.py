@@ -2,6 +2,7 @@
 
 from murmur.operators.graph import build_edges
 from murmur.plans import analytics
+from murmur.plans.maintenance import repaired_tags
 from murmur.plans.stores import current_sentences_of, current_tags_of
 from murmur.schemas import SENTENCE_STORE, TAG_STORE
 
@@ -21,3 +22,7 @@ def test_tag_pairs_take_two_shuffles(spark, small_dir):
 def test_each_kind_of_edge_takes_one_shuffle(spark):
     sentences, tags = stores(spark)
     assert shuffles(build_edges(current_sentences_of(sentences), current_tags_of(tags))) == 5
+
+
+def test_tags_are_repaired_in_one_shuffle(spark):
+    assert shuffles(repaired_tags(*stores(spark))) == 1
