@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from murmur.operators.search import Window
 from murmur.operators.tags import tag_rows
 from murmur.plans.dashboard import DEFAULT_NOW, tag_cloud_of
 from murmur.plans.feed import sentence_candidates, settle_sentences
-from murmur.plans.graph import active_users_of, graph_of, tag_users_of, user_tags_of
+from murmur.plans.graph import active_users_of, graph_of, tag_users_of, user_tags_of, write_graph_version
 from murmur.plans.stores import busiest_tag
 from murmur.schemas import TAG_COLUMNS
 from murmur.session import scratch_path, use_utc
@@ -31,13 +32,14 @@ def load_feed(lines: DataFrame, root: str) -> str:
     """
     spark = lines.sparkSession
     sentences = settle_sentences(sentence_candidates(lines))
+    sentences = sentences.persist(StorageLevel.MEMORY_AND_DISK)
     tables = write_versioned(
         {"sentence_store": sentences, "tag_store": tag_rows(sentences).select(*TAG_COLUMNS), "quarantine": quarantined(parse_lines(lines))},
         f"{root}/tables",
     )
-    vertices, edges = graph_of(*(spark.read.parquet(f"{tables}/{name}") for name in ("sentence_store", "tag_store")))
-    by_label = {"vertices": ["label"], "edges": ["label"]}
-    return write_versioned({"vertices": vertices, "edges": edges}, f"{root}/graph", by_label)
+    sentences.unpersist()
+    vertices, edges = graph_of(*(spark.read.parquet(f"{tables}/{name}").repartition(post) for name, post in (("sentence_store", "tweet_id"), ("tag_store", "tweetid"))))
+    return write_graph_version(vertices, edges, f"{root}/graph")
 
 
 def feed_to_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None, dataset: str = "feed") -> DataFrame:

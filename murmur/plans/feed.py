@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators.feed import encode_record, entries, parse_lines, quarantined
-from murmur.operators.keys import latest_by_key
+from murmur.operators.keys import latest_in_posts
 from murmur.operators.sentences import score
 from murmur.operators.tags import tag_rows
 from murmur.plans.stores import current_sentences
@@ -59,7 +59,7 @@ def sentence_candidates(lines: DataFrame) -> DataFrame:
 
 def settle_sentences(candidates: DataFrame) -> DataFrame:
     """One row per sentence key: latest ``received_at``, then the later entry."""
-    return latest_by_key(candidates, SENTENCE_KEY, ["received_at", "entry_pos"]).select(*SENTENCE_COLUMNS)
+    return latest_in_posts(candidates, "tweet_id", SENTENCE_KEY, ["received_at", "entry_pos"]).select(*SENTENCE_COLUMNS)
 
 
 def feed_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
