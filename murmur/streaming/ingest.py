@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators.feed import parse_lines, quarantined
-from murmur.operators.keys import latest_by_key
+from murmur.operators.keys import latest_in_posts
 from murmur.operators.posts import first_delivery
 from murmur.operators.tags import tag_rows
 from murmur.plans.feed import sentence_candidates
 from murmur.plans.posts import sentence_rows_of
 from murmur.schemas import FEED_LINE, SENTENCE_COLUMNS, SENTENCE_KEY, SENTENCE_STORE, STATUS, TAG_COLUMNS
-from murmur.session import scratch_path, use_utc
+from murmur.session import REUSE_POST_PARTITIONING, scratch_path, session_conf, use_utc
 from murmur.sources.tables import read_lines_stream, read_table
 from murmur.streaming.runner import exists, read_batches, run, write_batch
 
@@ -44,11 +44,12 @@ class TableSet:
         written = sentences.sparkSession.read.schema(dated.schema).parquet(path)
         tags = tag_rows(written)
         if not tags.isEmpty():
-            write_batch(tags.withColumn("date", F.to_date("datetime")), self.tags, batch_id, ["date"])
+            # Sentences are read by date, so their tags need no gathering.
+            write_batch(tags.withColumn("date", F.to_date("datetime")), self.tags, batch_id, ["date"], gathered=True)
 
     def current_sentences(self, spark: SparkSession, version: list[str]) -> DataFrame:
         rows = read_batches(spark, self.sentences)
-        return latest_by_key(rows, SENTENCE_KEY, [*version, "batch"])
+        return latest_in_posts(rows, "tweet_id", SENTENCE_KEY, [*version, "batch"])
 
     def current(self, spark: SparkSession, version: list[str]) -> tuple[DataFrame, DataFrame]:
         tags = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _TAG_TYPES))
@@ -79,7 +80,7 @@ def store_feed_batch(tables: TableSet, batch: DataFrame, batch_id: int) -> None:
     """Write one micro-batch of feed lines: lines that can't be decoded, sentence rows, then their tags."""
     batch = batch.persist()
     write_batch(quarantined(parse_lines(batch)), tables.quarantine, batch_id)
-    tables.write(latest_by_key(sentence_candidates(batch), SENTENCE_KEY, FEED_VERSION), batch_id, FEED_VERSION)
+    tables.write(latest_in_posts(sentence_candidates(batch), "tweet_id", SENTENCE_KEY, FEED_VERSION), batch_id, FEED_VERSION)
     batch.unpersist()
 
 
@@ -130,8 +131,8 @@ def start_status_ingest(spark: SparkSession, data_dir: str, root: str, trigger:
             first = first.join(earlier, "id", "left_anti")
         first = first.persist()
         write_batch(first.select("id"), seen_root, batch_id)
-        rows = sentence_rows_of(first, lexicon, modifiers)
-        tables.write(rows, batch_id, STATUS_VERSION)
+        with session_conf(s, REUSE_POST_PARTITIONING):
+            tables.write(sentence_rows_of(first, lexicon, modifiers), batch_id, STATUS_VERSION)
         first.unpersist()
 
     stream = read_lines_stream(spark, data_dir, "statuses", STATUS)

@@ -40,14 +40,14 @@ def run(
     return query
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None, gathered: bool = False) -> str:
     """Write one attempt of a micro-batch into its own fresh folder.
 
     A batch replayed after a restart writes a second attempt beside the
     first; readers use one attempt per batch, so the replay adds nothing.
     """
     path = f"{root.rstrip('/')}/batch={batch_id}/attempt={fresh_name()}"
-    write_partitioned(df, path, partition_by)
+    write_partitioned(df, path, partition_by, gathered=gathered)
     return path
 
 
