@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,16 +165,20 @@ def statuses_to_tables(
     use_utc(spark)
     root = out_dir or scratch_path(spark, "statuses_to_tables")
     out = new_version(root)
-    statuses = read_table(spark, data_dir, "statuses")
+    # One delivery per post, kept (memory, spilling to disk) for the sentences, their scores and the quarantine.
+    statuses = latest_delivery(read_table(spark, data_dir, "statuses")).persist(StorageLevel.MEMORY_AND_DISK)
     lexicon, modifiers = _lexicon(spark, data_dir)
-    rows = sentence_rows_of(statuses, lexicon, modifiers, langs)
     with session_conf(spark, REUSE_POST_PARTITIONING):
+        rows = sentence_rows_of(statuses, lexicon, modifiers, langs)
         write_partitioned(
             rows.withColumn("date", F.to_date("datetime")), f"{out}/sentences", ["date"], sort_by=SENTENCE_ORDER
         )
     written = spark.read.parquet(f"{out}/sentences")
-    write_partitioned(tag_rows(written).withColumn("date", F.to_date("datetime")), f"{out}/tags", ["date"], sort_by=TAG_ORDER)
+    # Sentences are read by date, so their tags need no gathering.
+    tags = tag_rows(written).withColumn("date", F.to_date("datetime"))
+    write_partitioned(tags, f"{out}/tags", ["date"], sort_by=TAG_ORDER, gathered=True)
     write_partitioned(quarantined_posts(statuses, written, langs), f"{out}/quarantine", None)
+    statuses.unpersist()
     spark.createDataFrame([(out,)], "version string").coalesce(1).write.text(f"{root}/_versions/{fresh_name()}")
     return written.select(*SENTENCE_COLUMNS)
 
