@@ -234,10 +234,12 @@ def produce_feed_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Producer: one delimited, scored record per post, also written as text lines."""
     use_utc(spark)
     out = new_version(out_dir or scratch_path(spark, "produce_feed_lines"))
-    statuses = read_table(spark, data_dir, "statuses")
+    # One delivery per post, kept (memory, spilling to disk) for the sentences and their scores.
+    statuses = latest_delivery(read_table(spark, data_dir, "statuses")).persist(StorageLevel.MEMORY_AND_DISK)
     lexicon, modifiers = _lexicon(spark, data_dir)
-    records = feed_records_of(statuses, lexicon, modifiers)
-    records.write.parquet(f"{out}/records")
+    with session_conf(spark, REUSE_POST_PARTITIONING):
+        feed_records_of(statuses, lexicon, modifiers).write.parquet(f"{out}/records")
+    statuses.unpersist()
     written = spark.read.parquet(f"{out}/records")
     written.select("value").write.text(f"{out}/lines")
     return written
