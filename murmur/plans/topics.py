@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators.communities import weighted_communities
-from murmur.plans.stores import current_tags_of
 from murmur.session import stored, use_utc
 from murmur.sources.tables import read_table, sized_broadcast
 
@@ -25,8 +24,9 @@ def related_tags(post_tags: DataFrame, min_posts: int = MIN_POSTS, min_lift: flo
     uses = post_tags.groupBy("tag").agg(F.count("*").alias("n")).where(F.col("n") >= min_posts)
     kept = post_tags.join(sized_broadcast(uses.select("tag")), "tag", "left_semi")
     lists = kept.groupBy("tweetid").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-    first = lists.select("tags", F.posexplode("tags").alias("k", "a"))
-    pairs = first.select("a", F.explode(F.slice("tags", F.col("k") + 2, F.greatest(F.size("tags") - F.col("k") - 1, F.lit(0)))).alias("b"))
+    # Each tag travels once with all tags after it in the post, not once for every pair.
+    after = F.transform("tags", lambda a, k: F.struct(a.alias("a"), F.slice("tags", k + 2, F.size("tags")).alias("after")))
+    pairs = lists.select(F.inline(after)).where(F.size("after") > 0).repartition("a").select("a", F.explode("after").alias("b"))
     counts = pairs.groupBy("a", "b").agg(F.count("*").alias("both")).where(F.col("both") >= min_posts)
     sized = counts.join(uses.select(F.col("tag").alias("a"), F.col("n").alias("n_a")), "a").join(uses.select(F.col("tag").alias("b"), F.col("n").alias("n_b")), "b")
     lift = F.col("both") * posts / (F.col("n_a") * F.col("n_b"))
@@ -47,7 +47,7 @@ def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     Of equally many the topic with the smallest name counts.  Posts of which no tag is related to another have a null topic.
     """
     use_utc(spark)
-    post_tags = stored(current_tags_of(read_table(spark, data_dir, "tag_store")).select("tweetid", "tag").distinct())
+    post_tags = stored(read_table(spark, data_dir, "tag_store").select("tweetid", "tag").repartition("tweetid").distinct())
     named = post_tags.join(topics_of(post_tags), "tag", "left")
     counts = named.groupBy("tweetid", "topic").agg(F.count("*").alias("n"))
     order = F.struct(F.col("topic").isNull(), -F.col("n"), F.col("topic"), F.col("n").alias("tags"))
