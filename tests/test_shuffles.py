@@ -26,3 +26,8 @@ def test_each_kind_of_edge_takes_one_shuffle(spark):
 
 def test_tags_are_repaired_in_one_shuffle(spark):
     assert shuffles(repaired_tags(*stores(spark))) == 1
+
+
+def test_posts_are_counted_without_a_shuffle(spark):
+    sentences, _ = stores(spark)
+    assert shuffles(current_sentences_of(sentences).groupBy("tweet_id", "sentence_line").count()) == 1
