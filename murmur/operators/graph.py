@@ -126,10 +126,26 @@ def build_edges(t: DataFrame, g: DataFrame) -> DataFrame:
 
 
 def edges_between_vertices(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Edges whose both ends are vertices."""
-    ids = vertices.select("id")
-    return edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
-        ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
+    """Edges whose both ends are vertices, with ``near``: the end that is a user or a sentence.
+
+    Every edge has one such end; the other is a post or a tag.  It is looked up
+    last, so that the edges stay partitioned by ``near``.
+    """
+    leaving = F.col("label").isin("tweeted", "containstag")
+    others = [c for c in edges.columns if c not in ("src", "dst")]
+    ends = edges.select(
+        F.when(leaving, F.col("src")).otherwise(F.col("dst")).alias("near"),
+        F.when(leaving, F.col("dst")).otherwise(F.col("src")).alias("far"),
+        *others,
+    )
+    # A semi join would be made for each kind of edge, and shuffle the vertices for each.
+    ids = vertices.select("id").distinct()
+    kept = ends.join(ids.withColumnRenamed("id", "far"), "far").join(ids.withColumnRenamed("id", "near"), "near")
+    return kept.select(
+        F.when(leaving, F.col("near")).otherwise(F.col("far")).alias("src"),
+        F.when(leaving, F.col("far")).otherwise(F.col("near")).alias("dst"),
+        *others,
+        "near",
     )
 
 
@@ -174,18 +190,13 @@ def incident_edges(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     return by_src.unionByName(by_dst).groupBy("src", "dst", "label").agg(F.sum("n").alias("paths"))
 
 
-def paths_through_neighbours(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """For every edge e2, the paths (tweet t, edge e1 from t to v, e2 touching v).
+def paths_through_neighbours(edges: DataFrame) -> DataFrame:
+    """For every edge e2, the paths (tweet t, edge e1 from t to v, e2 touching v); ``edges`` are those between vertices.
 
-    Counts, per vertex v, the edges joining it to a tweet vertex, then adds
-    the counts of both ends of every edge: linear in the edges, however
-    many paths a hub vertex carries.
+    Only users and sentences are joined to tweets, so v is the end ``near`` of
+    both edges.  Counts the tweets at every v, then gives each of its edges that
+    count: linear in the edges, however many paths a hub vertex carries.
     """
-    tweets = vertices.where(F.col("label") == "tweet").select(F.col("id").alias("t"))
-    from_src = edges.join(tweets, edges["src"] == tweets["t"]).select(F.col("dst").alias("v"))
-    from_dst = edges.join(tweets, edges["dst"] == tweets["t"]).select(F.col("src").alias("v"))
-    per_vertex = from_src.unionByName(from_dst).groupBy("v").agg(F.count("*").alias("c"))
-    by_src = edges.join(per_vertex.withColumnRenamed("v", "src").withColumnRenamed("c", "_cs"), "src", "left")
-    both = by_src.join(per_vertex.withColumnRenamed("v", "dst").withColumnRenamed("c", "_cd"), "dst", "left")
-    paths = F.coalesce("_cs", F.lit(0)) + F.coalesce("_cd", F.lit(0))
-    return both.select("src", "dst", "label", paths.cast("long").alias("paths")).where(F.col("paths") > 0)
+    to_tweet = F.col("label") != "containstag"
+    per_vertex = edges.where(to_tweet).groupBy("near").agg(F.count("*").alias("paths"))
+    return edges.join(per_vertex, "near").select("src", "dst", "label", "paths")

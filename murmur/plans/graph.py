@@ -46,16 +46,13 @@ def graph_of(t: DataFrame, g: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(vertices, edges) of the current stores, kept (memory, spilling to disk).
+    """(vertices, edges) of the current stores, which are kept (memory, spilling to disk).
 
-    Traversals refer to the vertices and edges several times; keeping them
-    builds the graph once per job instead of once per reference.
+    Vertices and edges are built from them where they are used, with only the
+    properties that are asked for.
     """
     t, g = _stores(spark, data_dir)
-    t = t.persist(StorageLevel.MEMORY_AND_DISK)
-    g = g.persist(StorageLevel.MEMORY_AND_DISK)
-    vertices, edges = graph_of(t, g)
-    return vertices.persist(StorageLevel.MEMORY_AND_DISK), edges.persist(StorageLevel.MEMORY_AND_DISK)
+    return graph_of(t.persist(StorageLevel.MEMORY_AND_DISK), g.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def build_graph_vertices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -182,8 +179,8 @@ def tag_users_of(vertices: DataFrame, edges: DataFrame, tag: DataFrame, k: int =
 def tweet_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge touching a neighbour of a tweet, with the number of paths reaching it."""
     vertices, edges = load_graph(spark, data_dir)
-    kept = edges_between_vertices(edges, vertices).persist(StorageLevel.MEMORY_AND_DISK)
-    return paths_through_neighbours(vertices, kept)
+    kept = edges_between_vertices(edges.drop("sentiment"), vertices).persist(StorageLevel.MEMORY_AND_DISK)
+    return paths_through_neighbours(kept)
 
 
 def key_of_label(label: str):
