@@ -1,5 +1,7 @@
 """How often rows are shuffled: what belongs to one post is brought together once."""
 
+import pytest
+
 from murmur.operators.graph import build_edges, edges_between_vertices, paths_through_neighbours
 from murmur.plans import analytics
 from murmur.plans.maintenance import repaired_tags
@@ -7,6 +9,12 @@ from murmur.plans.stores import current_sentences_of, current_tags_of
 from murmur.schemas import SENTENCE_STORE, TAG_STORE
 
 
+@pytest.fixture(autouse=True)
+def nothing_kept(spark):
+    """Plans also print how tables that other jobs keep in memory were made."""
+    spark.catalog.clearCache()
+
+
 def shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
