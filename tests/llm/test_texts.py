@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from murmur.llm import fingerprints, host_rules, html_text, pieces, topics
 from murmur.llm.flat import text_slices
 from murmur.llm.language import identify_languages, learn_languages
@@ -217,3 +218,17 @@ def test_topics_are_learned_from_every_document(spark):
     main = {max((r["count"], r.topic) for r in found if r.kind == kind)[1] for kind in range(3)}
     assert len(main) == 3
     assert len(topics.learn_topics(docs.limit(0)).centres) == len(topics.learn_topics(docs.limit(1)).centres) == 1
+
+
+@pytest.mark.parametrize("name", ["near duplicates", "token ids"])
+def test_stages_hand_long_texts_to_python_in_small_batches(spark, name):
+    session = spark.newSession()
+    docs = session.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"), *(F.lit("a").alias(c) for c in ("lang", "source")), F.lit(10_000).alias("n_chars"))
+    dict(corpus_pipeline.STAGES)[name](session, docs, "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    found = [r.size for r in docs.select("text").mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 8_000_000
